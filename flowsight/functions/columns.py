@@ -49,6 +49,11 @@ def feature_column(name: str) -> Column:
     return F.col(name)
 
 
+def resolve_feature(df: DataFrame, name: str) -> Column:
+    """A feature read from ``df``: its own column when present, else derived."""
+    return F.col(f"`{name}`") if name in df.columns else feature_column(name)
+
+
 def as_class_index(c: Column) -> Column:
     """A prediction read as a number and truncated to an integer."""
     return c.cast("double").cast("long")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.functions.columns import feature_column
+from flowsight.functions.columns import feature_column, resolve_feature
 
 
 @dataclass
@@ -77,9 +77,44 @@ def linear_attributions(df: DataFrame, model: LinearModel, class_index: int,
     base = model.base(class_index, means)
     items = []
     for f, coef in terms:
-        v = feature_column(f).cast("double")
+        v = resolve_feature(df, f).cast("double")
         items.append(F.struct(F.lit(f).alias("feature"), v.alias("value"),
                               (F.lit(coef) * (v - F.lit(means[f]))).alias("phi")))
     return df.select(*[F.col(c) for c in key_cols],
                      F.lit(class_index).alias("class_index"),
                      F.inline(F.array(*items)), F.lit(base).alias("base"))
+
+
+def linear_attributions_by_class(df: DataFrame, model: LinearModel, class_col: Column,
+                                 means: dict[str, float], key_cols: list[str]) -> DataFrame:
+    """Attributions for a per-row class, chosen by ``class_col``.
+
+    A binary model that stores only the attack class explains class 0 with the
+    negated margin, the log-odds of the normal class.
+    """
+    classes = dict(model.classes)
+    if set(classes) == {1}:
+        intercept, terms = classes[1]
+        classes[0] = (-intercept, [(f, -c) for f, c in terms])
+    cls = class_col.cast("int")
+
+    def pick(values: dict[int, float]) -> Column:
+        expr = None
+        for c, v in values.items():
+            expr = (F.when(cls == c, F.lit(v)) if expr is None
+                    else expr.when(cls == c, F.lit(v)))
+        return expr
+
+    feats = model.features
+    items = []
+    for f in feats:
+        coef = pick({c: dict(terms).get(f, 0.0) for c, (_, terms) in classes.items()})
+        v = resolve_feature(df, f).cast("double")
+        items.append(F.struct(F.lit(f).alias("feature"), v.alias("value"),
+                              (coef * (v - F.lit(means[f]))).alias("phi")))
+    bases = {c: inter + sum(coef * means[f] for f, coef in terms)
+             for c, (inter, terms) in classes.items()}
+    known = cls.isin(list(classes))
+    return (df.where(known)
+            .select(*[F.col(c) for c in key_cols], cls.alias("class_index"),
+                    F.inline(F.array(*items)), pick(bases).alias("base")))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.functions.columns import feature_column
+from flowsight.functions.columns import feature_column, resolve_feature
 
 
 @dataclass
@@ -221,7 +221,7 @@ def tree_attributions(df: DataFrame, model: TreeModel, key_cols: list[str],
     feats = model.features
     sel = df.select(*[F.col(c) for c in key_cols],
                     *([F.col(class_col).cast("int").alias("_cls")] if class_col else []),
-                    *[feature_column(f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
+                    *[resolve_feature(df, f).cast("double").alias(f"_f{i}") for i, f in enumerate(feats)])
     key_fields = [f for f in sel.schema.fields if f.name in key_cols]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     schema += f", `{class_out}` int, feature string, value double, phi double, base double"
