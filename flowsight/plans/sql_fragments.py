@@ -55,3 +55,46 @@ def tree_leaf_ctes(rows: str, task: str, family: str, prefix: str) -> str:
 def argmax_sql(arr: str) -> str:
     """0-based index of the largest element, lowest index on ties."""
     return f"(list_position({arr}, list_max({arr})) - 1)"
+
+
+def wide_numeric_cte(alias: str, where: str, columns: list[str], extra: str = "") -> str:
+    """CTE ``alias``: one row per clean row with ``rid`` and every column as a
+    double (indicators derived by exact match)."""
+    ind = {name: (col, value) for name, col, value in INDICATORS}
+    exprs = []
+    for c in columns:
+        if c in ind:
+            col, value = ind[c]
+            exprs.append(f"CAST(coalesce({col} = '{value}', false) AS DOUBLE) AS \"{c}\"")
+        else:
+            exprs.append(f"CAST({c} AS DOUBLE) AS \"{c}\"")
+    return (f"{alias} AS (SELECT row_number() OVER () AS rid, {', '.join(exprs)}{extra} "
+            f"FROM {where})")
+
+
+def kendall_pairs_sql(source: str, columns: list[str], pairs: list[tuple[str, str]]) -> str:
+    """Brute-force Kendall tau-b over all row pairs; one output row per pair,
+    with its 1-based pair number ``k``."""
+    idx = {c: i for i, c in enumerate(columns)}
+    diffs = ", ".join(f'sign(a."{c}" - b."{c}") AS d{idx[c]}' for c in columns)
+    ties = ", ".join(f"count(*) FILTER (WHERE d{idx[c]} = 0) AS t{idx[c]}" for c in columns)
+    sums = ", ".join(f"sum(d{idx[a]} * d{idx[b]}) AS s{k}" for k, (a, b) in enumerate(pairs))
+    rows = " UNION ALL ".join(
+        f"SELECT {k + 1} AS k, '{a}' AS a, '{b}' AS b, CASE WHEN (n0 - t{idx[a]}) * (n0 - t{idx[b]}) > 0 "
+        f"THEN s{k} / sqrt(CAST(n0 - t{idx[a]} AS DOUBLE) * CAST(n0 - t{idx[b]} AS DOUBLE)) END AS tau FROM agg"
+        for k, (a, b) in enumerate(pairs))
+    return (f"WITH {source}, p AS (SELECT {diffs} FROM w a JOIN w b ON a.rid < b.rid), "
+            f"agg AS (SELECT count(*) AS n0, {ties}, {sums} FROM p), "
+            f"res AS ({rows})")
+
+
+def pearson_pairs_sql(source: str, columns: list[str], pairs: list[tuple[str, str]]) -> str:
+    """Pearson r per pair from population moments; null for a constant column."""
+    idx = {c: i for i, c in enumerate(columns)}
+    sds = ", ".join(f'stddev_pop("{c}") AS sd{idx[c]}' for c in columns)
+    covs = ", ".join(f'covar_pop("{a}", "{b}") AS cv{k}' for k, (a, b) in enumerate(pairs))
+    rows = " UNION ALL ".join(
+        f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN sd{idx[a]} > 0 AND sd{idx[b]} > 0 "
+        f"THEN cv{k} / (sd{idx[a]} * sd{idx[b]}) END AS r FROM agg"
+        for k, (a, b) in enumerate(pairs))
+    return f"WITH {source}, agg AS (SELECT {sds}, {covs} FROM w), res AS ({rows})"
