@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,40 +21,56 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def flow_rejection(value: Column) -> Column:
+def _field_code(kind: str, t: str) -> str:
+    """SQL for the reason code of one field: 0 valid, 1 missing, 2 null,
+    3 wrong type, 4 NaN, 5 unknown service; ``t`` is the field's type name."""
+    ok = {"integer": f"{t} = 'BIGINT'",
+          "float": f"{t} IN ('BIGINT', 'DOUBLE') OR startswith({t}, 'DECIMAL')",
+          "string": f"{t} IN ('STRING', 'NOSERVICE')"}[kind]
+    extra = {"float": f"WHEN {t} = 'NAN' THEN 4 ", "string": f"WHEN {t} = 'NOSERVICE' THEN 5 "}.get(kind, "")
+    return (f"CASE WHEN {t} IS NULL THEN 1 WHEN {t} = 'VOID' THEN 2 {extra}"
+            f"WHEN {ok} THEN 0 ELSE 3 END")
+
+
+def rejection_reason(value: Column) -> Column:
     """The first reason a raw flow payload is invalid, or null when it is valid.
 
     A valid payload is one JSON object holding all 43 flow fields, none null,
     integers as whole numbers, floats as numbers and not NaN, strings as text,
     and a known service (neither '-' nor empty).  Extra fields are allowed.
-    The payload is parsed once as a variant, which keeps each field's JSON
-    type; the types of all top-level fields land in one map.
+
+    The payload is parsed once into a map from field name to JSON type name
+    (bare NaN numbers, which strict JSON rejects, are first rewritten to a
+    marker string and typed 'NAN').  A one-element ``transform`` binds that map
+    to a lambda variable, so all 43 field checks read it without re-parsing.
+    Each field gets a reason code; the smallest non-zero code wins, which is
+    the order of the checks.
     """
     text = F.regexp_replace(value.cast("string"), r"(:\s*)NaN(?=\s*[,}])", f'$1"{_NAN_MARK}"')
-    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    types = F.transform_values(fields, lambda k, x: F.schema_of_variant(x))
-    missing, null, bad, nan = [], [], [], []
-    for name, kind in FLOW_FIELDS:
-        t = F.element_at(types, F.lit(name))
-        missing.append(t.isNull())
-        null.append(t == F.lit("VOID"))
-        if kind == "integer":
-            ok = t == F.lit("BIGINT")
-        elif kind == "float":
-            is_mark = F.try_variant_get(F.element_at(fields, F.lit(name)), "$", "string") == F.lit(_NAN_MARK)
-            nan.append((t == F.lit("STRING")) & is_mark)
-            ok = t.isin("BIGINT", "DOUBLE") | F.startswith(t, F.lit("DECIMAL")) | (
-                (t == F.lit("STRING")) & is_mark)
-        else:
-            ok = t == F.lit("STRING")
-        bad.append(~F.coalesce(ok, F.lit(False)))
-    service = F.try_variant_get(F.element_at(fields, F.lit("service")), "$", "string")
-    return (F.when(fields.isNull(), F.lit("not_json"))
-            .when(_any(missing), F.lit("missing_field"))
-            .when(_any(null), F.lit("null_field"))
-            .when(_any(bad), F.lit("bad_type"))
-            .when(_any(nan), F.lit("nan"))
-            .when(service.isin("-", ""), F.lit("no_service")))
+    types = F.transform_values(
+        F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"),
+        lambda k, x: F.when(F.try_variant_get(x, "$", "string") == F.lit(_NAN_MARK), F.lit("NAN"))
+        .when((k == F.lit("service")) & F.try_variant_get(x, "$", "string").isin("-", ""), F.lit("NOSERVICE"))
+        .otherwise(F.schema_of_variant(x)))
+    fields = ", ".join(f"named_struct('n', '{n}', 'k', '{k}')" for n, k in FLOW_FIELDS)
+    kinds = {"integer", "float", "string"}
+    per_field = "CASE " + " ".join(
+        f"WHEN p.k = '{k}' THEN {_field_code(k, 'm[p.n]')}"
+        for k in sorted(kinds)) + " END"
+    code = F.expr(
+        f"element_at(transform(array(_types), m -> CASE WHEN m IS NULL THEN 0 ELSE coalesce("
+        f"array_min(filter(transform(array({fields}), p -> {per_field}), c -> c > 0)), -1) END), 1)")
+    reasons = F.array(*[F.lit(r) for r in REASONS])
+    return code, types, reasons
+
+
+def with_rejection(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
+    """Add ``out``: the first reason the payload in ``value`` is invalid, or null
+    (see :func:`rejection_reason`)."""
+    code, types, reasons = rejection_reason(F.col(value))
+    staged = df.withColumn("_types", types)
+    return (staged.withColumn(out, F.when(code >= 0, F.element_at(reasons, code + 1)))
+            .drop("_types"))
 
 
 def scored_record_schema() -> T.StructType:

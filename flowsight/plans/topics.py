@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.functions.columns import decode_flow, verdict_columns
-from flowsight.functions.messages import flow_rejection, parse_scored
+from flowsight.functions.messages import parse_scored, with_rejection
 from flowsight.operators.linear import linear_attributions_by_class, load_linear_model
 from flowsight.operators.ranking import row_positions
 from flowsight.operators.trees import load_tree_model, tree_attributions
@@ -31,9 +31,9 @@ def decode_flow_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Invalid flow messages with the first reason they fail validation."""
-    return (messages.select("partition", "offset", flow_rejection(F.col("value")).alias("reason"),
-                            F.col("value").cast("string").alias("value"))
-            .where(F.col("reason").isNotNull()))
+    return (with_rejection(messages.select("partition", "offset", "value"))
+            .where(F.col("reason").isNotNull())
+            .select("partition", "offset", "reason", F.col("value").cast("string").alias("value")))
 
 
 def quarantine_flow_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,10 +71,10 @@ def test_decode_keeps_nan_and_nulls_wrong_kinds(spark):
 
 def test_quarantine_and_valid_rows_partition_input(spark, odd):
     q = TP.quarantine_flow_messages(spark, odd).count()
-    from flowsight.functions.messages import flow_rejection
+    from flowsight.functions.messages import with_rejection
     from flowsight.sources.tables import read_table
     msgs = read_table(spark, odd, "flow_messages")
-    valid = msgs.where(flow_rejection(F.col("value")).isNull()).count()
+    valid = with_rejection(msgs).where(F.col("reason").isNull()).count()
     assert q + valid == msgs.count() and q > 0
 
 
