@@ -87,7 +87,7 @@ def _estimator(family: str, n_classes: int, n_features: int, rows: int, params:
                                       seed=params.get("seed", 123)), False, 1.0
     if family == "RF":
         return RandomForestClassifier(numTrees=params.get("trees", 50), impurity=params.get("impurity", "gini"),
-                                      featureSubsetStrategy="sqrt", maxDepth=params.get("max_depth", 30),
+                                      featureSubsetStrategy="sqrt", maxDepth=params.get("max_depth", 20),
                                       maxBins=params.get("max_bins", 128), seed=params.get("seed", 123)), False, 1.0
     if family == "XGB":
         gbt = GBTClassifier(maxIter=params.get("rounds", 15), stepSize=params.get("step", 0.1),

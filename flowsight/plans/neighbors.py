@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.session import cut_lineage
+
 from flowsight.operators import encode
 from flowsight.operators.neighbors import approximate_neighbours, nearest_neighbours
 from flowsight.operators.ranking import row_positions
@@ -29,7 +31,7 @@ def binary_vote(neighbours: DataFrame, keys: list[str], label: str = "nb_label")
 
 def knn_binary(train: DataFrame, test: DataFrame, k: int = K,
                features: list[str] = BINARY_UNBALANCED_FEATURES, exact: bool = True) -> DataFrame:
-    ref, qry = keyed(train), keyed(test, "qk")
+    ref, qry = cut_lineage(keyed(train)), cut_lineage(keyed(test, "qk"))
     find = nearest_neighbours if exact else approximate_neighbours
     nb = find(qry, ref, features, k, ["qk"], ["id", "rk", "label"])
     votes = binary_vote(nb, ["qk"])
@@ -47,7 +49,7 @@ def knn_classify_approximate(spark: SparkSession, folder: str, rows_per_bucket:
     ranges; every vote uses five real training rows."""
     train = clean_table(spark, folder, "train_flows")
     test = clean_table(spark, folder, "test_flows")
-    ref, qry = keyed(train), keyed(test, "qk")
+    ref, qry = cut_lineage(keyed(train)), cut_lineage(keyed(test, "qk"))
     nb = approximate_neighbours(qry, ref, BINARY_UNBALANCED_FEATURES, K, ["qk"], ["id", "rk", "label"],
                                 rows_per_bucket=rows_per_bucket)
     votes = binary_vote(nb, ["qk"])
@@ -59,8 +61,8 @@ def knn_classify_multiclass(spark: SparkSession, folder: str) -> DataFrame:
     nearest clean training attack flows; vote ties go to the lower class index."""
     train = clean_attacks(spark, folder, "train_flows")
     names = encode.label_encode(train, "attack").select(F.col("attack").alias("attack_cat"), "class_index")
-    ref = keyed(train).join(F.broadcast(names.withColumnRenamed("attack_cat", "attack")), "attack")
-    qry = keyed(clean_table(spark, folder, "test_flows").where(F.col("label") == 1), "qk")
+    ref = cut_lineage(keyed(train).join(F.broadcast(names.withColumnRenamed("attack_cat", "attack")), "attack"))
+    qry = cut_lineage(keyed(clean_table(spark, folder, "test_flows").where(F.col("label") == 1), "qk"))
     nb = nearest_neighbours(qry, ref, MULTICLASS_FEATURES, K, ["qk"], ["id", "rk", "class_index"])
     votes = (nb.groupBy("qk", "nb_class_index").agg(F.count(F.lit(1)).alias("v"))
              .groupBy("qk").agg(F.min_by("nb_class_index", F.struct(-F.col("v"), F.col("nb_class_index")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsight.operators import encode
-from flowsight.operators.correlation import kendall_tau, pearson_matrix
+from flowsight.operators.correlation import kendall_tau, kendall_tau_target, pearson_matrix
 from flowsight.plans.inputs import clean_attacks, clean_table
 from flowsight.plans.sql_fragments import (CLEAN_WHERE, kendall_pairs_sql, pearson_pairs_sql,
                                            wide_numeric_cte)
@@ -22,7 +22,7 @@ def with_attack_code(attacks: DataFrame, out: str = "attack_code") -> DataFrame:
 
 def target_correlation(df: DataFrame, target: str, features: list[str] = CANDIDATE_FEATURES) -> DataFrame:
     """(position, feature, tau) of each candidate against the target."""
-    tau = kendall_tau(df, [(f, target) for f in features])
+    tau = kendall_tau_target(df, features, target)
     return tau.select((F.col("pid") + 1).cast("int").alias("position"), F.col("a").alias("feature"), "tau")
 
 

@@ -52,3 +52,16 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cut_lineage(df, purpose: str = "stage"):
+    """Materialise ``df`` once as Parquet below the checkpoint root and return
+    a frame that reads it back.
+
+    Used where a result feeds several later actions: the rows are computed
+    once, stored on the shared file system (so a lost executor does not force
+    recomputation from the sources), and read column-pruned afterwards.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
