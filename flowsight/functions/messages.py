@@ -68,9 +68,9 @@ def with_rejection(df: DataFrame, value: str = "value", out: str = "reason") ->
     """Add ``out``: the first reason the payload in ``value`` is invalid, or null
     (see :func:`rejection_reason`)."""
     code, types, reasons = rejection_reason(F.col(value))
-    staged = df.withColumn("_types", types)
-    return (staged.withColumn(out, F.when(code >= 0, F.element_at(reasons, code + 1)))
-            .drop("_types"))
+    staged = df.withColumn("_types", types).withColumn("_code", code)
+    return (staged.withColumn(out, F.when(F.col("_code") >= 0, F.element_at(reasons, F.col("_code") + 1)))
+            .drop("_types", "_code"))
 
 
 def scored_record_schema() -> T.StructType:
