@@ -63,13 +63,15 @@ class StoredModel:
     # ---- store -------------------------------------------------------------------
 
     def save(self, root: str) -> str:
+        """Store under ``<root>/<task>/<family>``; an existing model there is kept
+        and the save fails rather than replacing it."""
         path = f"{root.rstrip('/')}/{self.task}/{self.family}"
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
         meta = json.dumps({"task": self.task, "family": self.family, "features": self.features,
                            "classes": self.classes, "one_vs_rest": self.one_vs_rest,
                            "raw_scale": self.raw_scale})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.json(f"{path}/meta")
         return path
 
     @staticmethod

@@ -63,5 +63,5 @@ def cut_lineage(df, purpose: str = "stage"):
     recomputation from the sources), and read column-pruned afterwards.
     """
     path = work_path(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
