@@ -98,3 +98,19 @@ def pearson_pairs_sql(source: str, columns: list[str], pairs: list[tuple[str, st
         f"THEN cv{k} / (sd{idx[a]} * sd{idx[b]}) END AS r FROM agg"
         for k, (a, b) in enumerate(pairs))
     return f"WITH {source}, agg AS (SELECT {sds}, {covs} FROM w), res AS ({rows})"
+
+
+def feature_long_cte(rows: str, alias: str) -> str:
+    """CTE ``alias``(rid, feature, val): every numeric field and indicator of
+    ``rows`` (which has ``rid``) as one row per feature."""
+    value_cols = ", ".join(f"CAST({c} AS DOUBLE) AS \"{c}\"" for c in NUMERIC_FIELDS)
+    ind_cols = ", ".join(
+        f"CAST(coalesce({col} = '{value}', false) AS DOUBLE) AS \"{name}\""
+        for name, col, value in INDICATORS)
+    return (f"{alias}_wide AS (SELECT rid, {value_cols}, {ind_cols} FROM {rows}), "
+            f"{alias} AS (UNPIVOT {alias}_wide ON COLUMNS(* EXCLUDE (rid)) INTO NAME feature VALUE val)")
+
+
+# Served logistic model terms, one row per (class, feature), copies removed.
+LINEAR_TERMS_CTE = """terms AS (SELECT DISTINCT task, family, class_index, position, feature, coefficient,
+    intercept FROM linear_terms)"""

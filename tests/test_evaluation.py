@@ -38,3 +38,23 @@ def test_score_test_flows_names_verdicts(spark, small):
         assert 0.0 <= r.predictions_multi <= 7.0
         assert (r.is_anomaly == "YES") == (r.predictions == 1.0)
         assert (r.type == "-") == (r.is_anomaly == "NO")
+
+
+SCORING = [
+    (S.score_test_flows, S.SCORE_TEST_FLOWS_SQL),
+    (S.score_binary_forest, S.SCORE_BINARY_FOREST_SQL),
+    (S.score_logistic_binary, S.SCORE_LOGISTIC_BINARY_SQL),
+    (E.roc_auc, S.ROC_AUC_SQL),
+    (E.roc_curve_points, S.ROC_CURVE_POINTS_SQL),
+    (S.slice_predicted_vs_actual, S.SLICE_PREDICTED_VS_ACTUAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SCORING, ids=[c[0].__name__ for c in SCORING])
+def test_scoring_matches_sql(spark, small, job, sql):
+    assert_same(job(spark, small), small, sql)
+
+
+@pytest.mark.parametrize("job,sql", SCORING[1:], ids=[c[0].__name__ for c in SCORING[1:]])
+def test_scoring_matches_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
