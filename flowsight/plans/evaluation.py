@@ -162,3 +162,29 @@ BINARY_METRICS_SQL = _BINARY_PRED + """,
 SELECT coalesce(CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn) / (tp + fp + fn + tn) END, 0) AS accuracy,
        p AS precision, rc AS recall, coalesce(CASE WHEN p + rc > 0 THEN 2 * p * rc / (p + rc) END, 0) AS f1,
        tp + fp + fn + tn AS rows FROM r"""
+
+
+def _report_sql(pred: str, task: str, k: int) -> str:
+    return pred + f""",
+    cls AS (SELECT i FROM range({k}) t(i)),
+    cnt AS (SELECT cls.i,
+        count(pred.rid) FILTER (WHERE pred.actual = cls.i AND pred.predicted = cls.i) AS tp,
+        count(pred.rid) FILTER (WHERE pred.actual <> cls.i AND pred.predicted = cls.i) AS fp,
+        count(pred.rid) FILTER (WHERE pred.actual = cls.i AND pred.predicted <> cls.i) AS fn,
+        count(pred.rid) FILTER (WHERE pred.actual <> cls.i AND pred.predicted <> cls.i) AS tn
+        FROM cls LEFT JOIN pred ON true GROUP BY cls.i),
+    r AS (SELECT coalesce(CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END, 0) AS p,
+        coalesce(CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END, 0) AS rc,
+        coalesce(CASE WHEN fp + tn > 0 THEN fp / (fp + tn) END, 0) AS fpr FROM cnt),
+    r2 AS (SELECT *, coalesce(CASE WHEN p + rc > 0 THEN 2 * p * rc / (p + rc) END, 0) AS f1 FROM r),
+    tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE actual = predicted) AS ok FROM pred)
+SELECT '{task}' AS task, 'accuracy' AS metric, CASE WHEN n > 0 THEN ok / n END AS value FROM tot
+UNION ALL SELECT '{task}', 'precision_macro', avg(p) FROM r2
+UNION ALL SELECT '{task}', 'recall_macro', avg(rc) FROM r2
+UNION ALL SELECT '{task}', 'f1_macro', avg(f1) FROM r2
+UNION ALL SELECT '{task}', 'fpr_macro', avg(fpr) FROM r2
+UNION ALL SELECT '{task}', 'rows', CAST(n AS DOUBLE) FROM tot"""
+
+
+TEST_SET_REPORT_SQL = ("SELECT * FROM (" + _report_sql(_BINARY_PRED, "binary", 2) + ") "
+                       "UNION ALL SELECT * FROM (" + _report_sql(_MULTI_PRED, "multiclass", 8) + ")")

@@ -58,3 +58,7 @@ def test_scoring_matches_sql(spark, small, job, sql):
 @pytest.mark.parametrize("job,sql", SCORING[1:], ids=[c[0].__name__ for c in SCORING[1:]])
 def test_scoring_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_test_set_report_matches_sql(spark, small):
+    assert_same(E.test_set_report(spark, small), small, E.TEST_SET_REPORT_SQL)
