@@ -68,6 +68,20 @@ def verdicts_by_model(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("timestamp").alias("last_seen")))
 
 
+def attack_type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and scorer tags, how anomalous verdicts split over attack
+    types: count and share of the day's anomalies under those tags.  A shift in
+    shares right after a tag change points at the new model."""
+    scored = with_scored(read_table(spark, folder, "scored_messages"))
+    v = verdict_columns(F.col("s.predictions"), F.col("s.predictions_multi"))
+    counts = (scored.where(v["is_anomaly"] == "YES")
+              .groupBy(F.to_date("timestamp").alias("day"), F.col("s.model_bin").alias("model_bin"),
+                       F.col("s.model_mult").alias("model_mult"), v["type"].alias("type"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("day", "model_bin", "model_mult")  # over aggregated counts only
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(w))
+
+
 def lookup_requested_records(spark: SparkSession, folder: str) -> DataFrame:
     """Logged scored records that explanation requests ask for, with their
     gap-free log id, request count and first request time."""
@@ -166,3 +180,14 @@ r AS (SELECT topic, "partition", "offset", count(*) AS requests, min(requested_a
     FROM explain_requests GROUP BY ALL)
 SELECT topic, "partition", "offset", log_id, value, requests, first_requested_at
 FROM l JOIN r USING (topic, "partition", "offset")"""
+
+ATTACK_TYPE_DRIFT_SQL = """WITH s AS (SELECT CAST("timestamp" AS DATE) AS day,
+    json_extract_string(decode(value), '$.model_bin') AS model_bin,
+    json_extract_string(decode(value), '$.model_mult') AS model_mult,
+    TRY_CAST(TRY_CAST(json_extract(decode(value), '$.predictions') AS DOUBLE) AS BIGINT) AS p,
+    TRY_CAST(TRY_CAST(json_extract(decode(value), '$.predictions_multi') AS DOUBLE) AS BIGINT) AS m
+    FROM scored_messages),
+c AS (SELECT day, model_bin, model_mult, ['Analysis','Backdoor','DoS','Exploits','Fuzzers','Generic',
+    'Reconnaissance','Worms'][m + 1] AS type, count(*) AS n FROM s WHERE p = 1 GROUP BY ALL)
+SELECT day, model_bin, model_mult, type, n, n / sum(n) OVER (PARTITION BY day, model_bin, model_mult) AS share
+FROM c"""

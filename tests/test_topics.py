@@ -13,6 +13,7 @@ CASES = [
     (TP.decode_verdicts, TP.DECODE_VERDICTS_SQL),
     (TP.verdicts_by_model, TP.VERDICTS_BY_MODEL_SQL),
     (TP.lookup_requested_records, TP.LOOKUP_REQUESTED_RECORDS_SQL),
+    (TP.attack_type_drift, TP.ATTACK_TYPE_DRIFT_SQL),
 ]
 
 
