@@ -156,6 +156,17 @@ def explain_requested_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return phi.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def explain_force_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested record and task, its attributions in rank order with
+    the running total from the base value: the path a force plot draws from the
+    expected output to the record's output (``cumulative`` of the last row)."""
+    phi = explain_requested_verdicts(spark, folder)
+    w = (Window.partitionBy("partition", "offset", "task").orderBy("rank")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))  # a record's features only
+    return phi.select("partition", "offset", "task", "class_index", "rank", "feature", "value", "phi",
+                      "base", (F.col("base") + F.sum("phi").over(w)).alias("cumulative"))
+
+
 # ---- reference SQL -----------------------------------------------------------------
 
 DECODE_VERDICTS_SQL = """WITH s AS (SELECT "partition", "offset",

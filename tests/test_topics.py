@@ -106,3 +106,18 @@ def test_requested_explanations_add_up(spark, small):
             assert r.total == pytest.approx(out, abs=1e-9)
         else:
             assert 0.0 <= r.total <= 1.0 + 1e-9
+
+
+def test_force_summary_ends_at_the_output(spark, small):
+    rows = TP.explain_force_summary(spark, small).collect()
+    by = {}
+    for r in rows:
+        by.setdefault((r.partition, r.offset, r.task), []).append(r)
+    assert by
+    for items in by.values():
+        items.sort(key=lambda r: r.rank)
+        total = items[0].base
+        for r in items:
+            total += r.phi
+            assert r.cumulative == pytest.approx(total, abs=1e-9)
+        assert all(abs(a.phi) >= abs(b.phi) for a, b in zip(items, items[1:]))
