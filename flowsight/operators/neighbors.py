@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from flowsight.functions.columns import resolve_feature
 from flowsight.operators.ranking import with_range_buckets
+from flowsight.session import ship_package
 
 
 def _topk_kernel(features: list[str], k: int, qkeys: list[str], rkeys: list[str],
@@ -72,6 +73,7 @@ def nearest_neighbours(queries: DataFrame, reference: DataFrame, features: list[
     ``nb_<ref key>`` for each reference key, ``dist2`` and ``rank`` (1..k).
     ``pair_key`` supplies a precomputed block-pair key (approximate search).
     """
+    ship_package(queries.sparkSession)
     same = list(same)
     q = queries.select(*[F.col(c) for c in dict.fromkeys(query_keys + same)],
                        *([F.col(exclude_equal).alias(f"_qx_{exclude_equal}")] if exclude_equal else []),

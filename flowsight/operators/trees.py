@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.functions.columns import feature_column, resolve_feature
+from flowsight.session import ship_package
 
 
 @dataclass
@@ -218,6 +219,7 @@ def tree_attributions(df: DataFrame, model: TreeModel, key_cols: list[str],
     ``classes`` lists the classes to explain for every row; ``class_col`` instead
     names a column holding the one class to explain per row.
     """
+    ship_package(df.sparkSession)
     feats = model.features
     sel = df.select(*[F.col(c) for c in key_cols],
                     *([F.col(class_col).cast("int").alias("_cls")] if class_col else []),

@@ -65,3 +65,35 @@ def cut_lineage(df, purpose: str = "stage"):
     path = work_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``flowsight`` importable in Python workers, once per application.
+
+    Jobs with Arrow kernels (``mapInPandas``, ``applyInPandas``) unpickle
+    flowsight objects inside the workers.  When the package is not installed
+    on the executors, this zips it on the driver and adds it with
+    ``addPyFile``, Spark's own way to ship Python code to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package):  # already running from an archive
+        _SHIPPED.add(sc.applicationId)
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="flowsight-code-"), "flowsight.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
