@@ -85,7 +85,7 @@ def _cut(data, spans: str):
         F.when(i == 0, F.lit(0)).otherwise(F.get(F.col(spans), i - 1)["end"]).alias("from"), s["start"].alias("to")))
     begin = F.aggregate(pieces, F.lit(b""), lambda kept, p: F.concat(
         kept, F.substring(data, p["from"] + 1, p["to"] - p["from"])))
-    rest = F.coalesce(F.element_at(F.col(spans), -1)["end"], F.lit(0))
+    rest = F.coalesce(F.try_element_at(F.col(spans), F.lit(-1))["end"], F.lit(0))
     return F.when(F.size(spans) == 0, data).otherwise(
         F.concat(begin, F.substring(data, rest + 1, F.octet_length(data) - rest)))
 
