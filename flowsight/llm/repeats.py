@@ -8,10 +8,12 @@ more, only the first ``length`` bytes of a suffix matter, so each suffix is
 ordered by a 64-bit name of that beginning (equal strings have equal names) and
 the smallest position under a name is the earlier match of all the others.
 
-Naming every suffix of a corpus would shuffle many times its size.  Texts are
-therefore screened first: every window of ``length`` bytes holds a landmark, the
-shorter string within it whose hash is smallest, and equal windows hold equal
-landmarks.  Suffixes are named only where the landmark occurs more than once.
+Naming every suffix of a corpus would shuffle many times its size, so names are given
+to few of them.  Every window of ``length`` bytes holds a landmark, the shorter string
+within it whose hash is smallest, and equal windows hold equal landmarks.  Windows whose
+landmark occurs once are unique.  Consecutive windows with the same landmark form a run;
+a run whose whole bytes occur elsewhere is repeated as a whole, and only one copy of it,
+and only where other runs share its landmark, is named suffix by suffix.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsight.llm.shingles import byte_run_hashes, chunks, text_buffers
+from flowsight.llm.shingles import byte_run_hashes, chunks, mix, prefix_sums, text_buffers
 from flowsight.session import cut_lineage, ship_package
 
 #: Texts with repeats up to which their spans are sent to every executor.
@@ -52,17 +54,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "sig", F.xxhash64("text"))
     texts = cut_lineage(rows.groupBy("sig").agg(
         F.count("*").alias("copies"), F.min("id").alias("least"), F.octet_length(F.first("text")).alias("n")), "texts")
-    named = cut_lineage(_named_suffixes(rows, texts, length), "suffix-names")
-    place = F.struct("least", "sig", "start")
-    first = named.groupBy("name").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).filter("times > 1")
-    later = named.join(first, "name")
-    if keep == "first":
-        later = later.filter(place != F.col("earliest"))
-    starts = later.groupBy("sig").agg(F.sort_array(F.collect_set("start")).alias("at"))
-    spans = starts.select("sig", F.expr(f"""
+    affected = cut_lineage(_texts_with_shared_landmarks(rows, texts, length), "landmarks")
+    runs = cut_lineage(_runs(affected, length), "runs")
+    repeated = _repeated_runs(runs, affected, length, keep == "first")
+    # runs of a text are apart and in order, so their ends are in order as well
+    spans = repeated.groupBy("sig").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("at")).select(
+        "sig", F.expr("""
         arrays_zip(
-            filter(at, (x, i) -> i = 0 or x > at[i - 1] + {length}),
-            transform(filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + {length}), x -> x + {length}))
+            transform(filter(at, (x, i) -> i = 0 or x.start > at[i - 1].end), x -> x.start),
+            transform(filter(at, (x, i) -> i = size(at) - 1 or at[i + 1].start > x.end), x -> x.end))
         """).cast("array<struct<start:int,end:int>>").alias("spans"))
     spans = cut_lineage(spans.join(texts.filter(f"copies > 1 and n >= {length}"), "sig", "full").select(
         "sig", "spans", "copies", "least"), "spans")
@@ -90,81 +90,126 @@ def _cut(data, spans: str):
         F.concat(begin, F.substring(data, rest + 1, F.octet_length(data) - rest)))
 
 
-def _named_suffixes(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """(name, sig, start, least): suffixes whose first ``length`` bytes may occur twice, once per distinct text."""
-    long_rows = rows.filter(F.octet_length("text") >= length)
+def _texts_with_shared_landmarks(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """(sig, least, text, marks): once each, the texts that share landmarks, with the hashes of those."""
+    long_rows = rows.filter(F.octet_length("text") >= length).select("text", "sig")
 
     def marks(with_place: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sigs = batch.column("sig").to_numpy()
-                for first, hashes, minima, owners in _landmarks(batch.column("text"), length):
-                    at = np.flatnonzero(hashes == _sliding(np.maximum, minima, length // 4 + 1, ahead=False))
-                    owner = sigs[first + owners[at]]
-                    columns = {"mark": pa.array(hashes[at].view(np.int64)), "sig": pa.array(owner)}
+                for first, part, bounds in _parts(batch.column("text")):
+                    hashes, places = _landmarks(part, bounds, length)
+                    at = np.unique(places[places >= 0])
+                    row = np.searchsorted(bounds, at, side="right") - 1
+                    owner = sigs[first + row]
                     if with_place:  # the same for copies of a text, different for anything else
-                        inside = at - np.searchsorted(owners, owners[at])
-                        columns["sig"] = pa.array(owner ^ (inside.astype(np.int64) * np.int64(0x5851F42D4C957F2D)))
-                    yield pa.RecordBatch.from_pydict(columns)
+                        owner = owner ^ ((at - bounds[row]) * np.int64(0x5851F42D4C957F2D))
+                    yield pa.RecordBatch.from_pydict({"mark": pa.array(hashes[at].view(np.int64)), "sig": pa.array(owner)})
         return run
 
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sigs, least, shared = batch.column("sig").to_numpy(), batch.column("least"), batch.column("marks")
-            for first, _, minima, owners in _landmarks(batch.column("text"), length):
-                raw, ends = text_buffers(batch.column("text").slice(first, int(owners[-1]) + 1))
-                whole = byte_run_hashes(raw, length)
-                for i in range(int(owners[-1]) + 1):
-                    begin, end = int(ends[i]), int(ends[i + 1]) - length + 1
-                    known = np.array(shared[first + i].as_py(), np.int64).view(np.uint64)
-                    at = begin + np.flatnonzero(np.isin(minima[begin:end], known))
-                    yield pa.RecordBatch.from_pydict({
-                        "name": pa.array(whole[at].view(np.int64)),
-                        "sig": pa.array(np.full(len(at), sigs[first + i])),
-                        "start": pa.array((at - begin).astype(np.int32)),
-                        "least": least.take(pa.array(np.full(len(at), first + i)))})
-
-    shared = (long_rows.select("text", "sig").mapInArrow(marks(True), "mark long, sig long")
+    shared = (long_rows.mapInArrow(marks(True), "mark long, sig long")
               .groupBy("mark").agg(F.min("sig").alias("a"), F.max("sig").alias("b")).filter("a <> b").select("mark"))
-    held = (long_rows.select("text", "sig").mapInArrow(marks(False), "mark long, sig long")
-            .join(shared, "mark", "left_semi").groupBy("sig").agg(F.collect_set("mark").alias("marks")))
-    held = cut_lineage(held.join(texts.select("sig", "least"), "sig"), "landmarks")
+    held = cut_lineage(long_rows.mapInArrow(marks(False), "mark long, sig long").join(shared, "mark", "left_semi")
+                       .groupBy("sig").agg(F.collect_set("mark").alias("marks")), "shared-landmarks")
     wanted = held.select("sig")
     if held.count() <= BROADCAST_TEXTS:
         wanted = F.broadcast(wanted)
-    once = long_rows.select("sig", "text").join(wanted, "sig", "left_semi").dropDuplicates(["sig"])
-    kind = dict(texts.dtypes)["least"]
-    return once.join(held, "sig").mapInArrow(names, f"name long, sig long, start int, least {kind}")
+    once = long_rows.join(wanted, "sig", "left_semi").dropDuplicates(["sig"])
+    return once.join(held, "sig").join(texts.select("sig", "least"), "sig")
+
 
+def _runs(affected: DataFrame, length: int) -> DataFrame:
+    """(mark, name, sig, start, count): windows in a row with the same shared landmark; name stands for all their bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sigs, shared = batch.column("sig").to_numpy(), batch.column("marks")
+            for first, part, bounds in _parts(batch.column("text")):
+                hashes, places = _landmarks(part, bounds, length)
+                sums, inverses = prefix_sums(part)
+                begins = np.flatnonzero((places >= 0) & (np.diff(places, prepend=-1) != 0))
+                # a run ends where the next one begins, or with the last window of its text
+                row = np.searchsorted(bounds, begins, side="right") - 1
+                ends = np.minimum(np.append(begins[1:], len(part)), bounds[row + 1] - length + 1)
+                marks = hashes[places[begins]]
+                known = np.zeros(len(begins), bool)
+                for i in range(len(bounds) - 1):
+                    own = slice(*np.searchsorted(row, [i, i + 1]))
+                    known[own] = np.isin(marks[own], np.array(shared[first + i].as_py(), np.int64).view(np.uint64))
+                begins, ends, row, marks = begins[known], ends[known], row[known], marks[known]
+                last = ends + length - 1
+                names = mix((sums[last] - sums[begins]) * inverses[begins] + (last - begins).astype(np.uint64))
+                yield pa.RecordBatch.from_pydict({
+                    "mark": pa.array(marks.view(np.int64)), "name": pa.array(names.view(np.int64)), "sig": pa.array(sigs[first + row]),
+                    "start": pa.array((begins - bounds[row]).astype(np.int32)), "count": pa.array((ends - begins).astype(np.int32))})
+
+    return affected.select("sig", "text", "marks").mapInArrow(run, "mark long, name long, sig long, start int, count int")
+
+
+def _repeated_runs(runs: DataFrame, affected: DataFrame, length: int, later_only: bool) -> DataFrame:
+    """(sig, start, end): bytes covered by repeated windows, or with ``later_only`` by all but the earliest of each."""
+    least = affected.select("sig", "least")
+    placed = runs.join(least, "sig")
+    place = F.struct("least", "sig", "start")
+    kinds = cut_lineage(placed.groupBy("mark", "name").agg(F.count("*").alias("times"), F.min(place).alias("earliest"),
+                                                           F.max("count").alias("count")), "run-kinds")
+    mixed = kinds.groupBy("mark").count().filter("count > 1").select("mark")
+    whole = placed.join(kinds.filter("times > 1").select("mark", "name", "earliest"), ["mark", "name"])
+    if later_only:
+        whole = whole.filter(place != F.col("earliest"))
+    asked = kinds.join(mixed, "mark", "left_semi").select("earliest.*", "count").groupBy("sig", "least").agg(
+        F.collect_list(F.struct("start", "count")).alias("asked"))
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int, ahead: bool) -> np.ndarray:
-    """Extreme of each run of ``width`` values that starts (``ahead``) or ends at a position.
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sigs, runs_of, least_of = batch.column("sig"), batch.column("asked"), batch.column("least")
+            for first, part, bounds in _parts(batch.column("text")):
+                hashes = byte_run_hashes(part, length)
+                for i in range(len(bounds) - 1):
+                    starts = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs_of[first + i].as_py()])
+                    same = pa.array(np.full(len(starts), first + i))
+                    yield pa.RecordBatch.from_pydict({
+                        "name": pa.array(hashes[bounds[i] + starts].view(np.int64)), "sig": sigs.take(same),
+                        "least": least_of.take(same), "start": pa.array(starts.astype(np.int32))})
 
-    Runs are cut at the ends of the array.
-    """
-    n = len(values)
-    fill = np.uint64(0) if extreme is np.maximum else ~np.uint64(0)
-    front = 0 if ahead else width - 1
-    blocks = np.full(-(-(n + width - 1) // width) * width, fill)
-    blocks[front: front + n] = values
-    blocks = blocks.reshape(-1, width)
-    after = extreme.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    before = extreme.accumulate(blocks, axis=1).ravel()
-    return extreme(after[:n], before[width - 1: width - 1 + n])
-
-
-def _landmarks(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each chunk of texts: its first row, the hash of the string at every byte,
-    the smallest hash in the window that starts there (0 where no window fits), and
-    the row of every byte within the chunk.  Every text holds ``length`` bytes or more.
-    """
-    spread = length // 4 + 1  # windows hold so many strings of length - spread + 1 bytes
+    kind = dict(affected.dtypes)["least"]
+    named = cut_lineage(affected.select("sig", "text").join(asked, "sig").mapInArrow(
+        names, f"name long, sig long, least {kind}, start int"), "suffix-names")
+    first = named.groupBy("name").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).filter("times > 1")
+    single = named.join(first.select("name", "earliest"), "name")
+    if later_only:
+        single = single.filter(place != F.col("earliest"))
+    # consecutive windows become one range, as a run is
+    order = Window.partitionBy("sig").orderBy("start")
+    covered = whole.select("sig", "start", F.col("count")).unionByName(single.select("sig", "start", F.lit(1).alias("count")))
+    joined = covered.distinct().withColumn("after", F.coalesce(F.max(F.expr("start + count")).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1)))
+    islands = joined.withColumn("island", F.sum((F.col("start") > F.col("after")).cast("int")).over(order))
+    return islands.groupBy("sig", "island").agg(F.min("start").alias("start"), (F.max(F.expr("start + count")) + length - 1).alias("end"))
+
+
+def _parts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Chunks of texts: the first row, the bytes, and the bounds of each text within them."""
     raw, ends = text_buffers(column)
     for first, last in chunks(ends):
-        part, bounds = raw[ends[first]: ends[last]], ends[first: last + 1] - ends[first]
-        owners = np.repeat(np.arange(last - first), np.diff(bounds))
-        hashes = byte_run_hashes(part, length - spread + 1)
-        minima = _sliding(np.minimum, hashes, spread, ahead=True)
-        for end in bounds[1:]:
-            minima[end - length + 1: end] = 0
-        yield first, hashes, minima, owners
+        yield first, raw[ends[first]: ends[last]], ends[first: last + 1] - ends[first]
+
+
+def _landmarks(part: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the shorter string at every byte, and where the landmark of the window
+    that starts there lies (-1 where no window fits).  Of equal hashes the first counts."""
+    spread = length // 4 + 1  # a window holds so many strings of length - spread + 1 bytes
+    hashes = byte_run_hashes(part, length - spread + 1)
+    low = np.uint64((1 << 24) - 1)
+    starts = np.arange(len(part), dtype=np.int64)
+    keys = (hashes & ~low) | (starts.astype(np.uint64) & low)
+    blocks = np.full(-(-(len(keys) + spread - 1) // spread) * spread, ~np.uint64(0))
+    blocks[: len(keys)] = keys
+    blocks = blocks.reshape(-1, spread)
+    to_end = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[: len(keys)]
+    from_begin = np.minimum.accumulate(blocks, axis=1).ravel()[spread - 1: spread - 1 + len(keys)]
+    found = np.minimum(to_end, from_begin)
+    places = starts + ((found - starts.astype(np.uint64)) & low).astype(np.int64)
+    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+        places[max(begin, end - length + 1): end] = -1
+    return hashes, places

@@ -125,12 +125,18 @@ def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
             yield own[np.append(True, own[1:] != own[:-1])] if len(own) > 1 else own
 
 
+def prefix_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums s and factors f such that (s[b] - s[a]) * f[a] is the same for equal bytes a to b."""
+    powers, inverses = _powers(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[raw] * powers, out=sums[1:])
+    return sums, inverses
+
+
 def byte_run_hashes(raw: np.ndarray, k: int) -> np.ndarray:
     """Hash of the ``k`` bytes from every position on; 0 for the last ``k`` - 1."""
     out = np.zeros(len(raw), np.uint64)
     if len(raw) >= k:
-        powers, inverses = _powers(len(raw))
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[raw] * powers, out=sums[1:])
+        sums, inverses = prefix_sums(raw)
         out[: len(raw) - k + 1] = mix((sums[k:] - sums[:-k]) * inverses[: len(raw) - k + 1])
     return out
