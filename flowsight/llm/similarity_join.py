@@ -56,9 +56,11 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = cut_lineage(_with_sets(docs, _with_partners(docs, words, percent), words), "shingle-sets")
-    unique = sets.filter("shingles is not null").select("sig", "n", "shingles").dropDuplicates(["sig"])
-    unique = cut_lineage(unique, "distinct-sets")
-    members = cut_lineage(_near_pivots(_regions(unique, percent), unique, percent), "regions")
+    unique = _once_each(sets)
+    regions = cut_lineage(_regions(unique, percent), "regions")
+    involved = regions.select("sig").union(regions.select("pivot")).distinct()
+    unique = cut_lineage(unique.join(_small(involved), "sig", "left_semi"), "region-sets")
+    members = cut_lineage(_near_pivots(regions, unique, percent), "pivot-distances")
     links = members.filter("linked").select(F.col("pivot").alias("a"), F.col("sig").alias("b")).unionByName(
         _far_links(members, unique, percent))
     labels = connected_components(links)
@@ -72,6 +74,19 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, stored, and sent to every executor if it is small; larger tables are shuffled."""
+    df = cut_lineage(df, "ids")
+    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
+
+
+def _once_each(sets: DataFrame) -> DataFrame:
+    """(sig, n, shingles) of the first document with each set; rows that repeat its id may stay."""
+    held = sets.filter("shingles is not null").withColumn("id", F.coalesce("id", F.lit(-1)))
+    first = held.groupBy("sig").agg(F.min("id").alias("id"))
+    return held.join(_small(first), ["sig", "id"], "left_semi").select("sig", "n", "shingles")
+
+
 def _share(n, percent: int):
     """Smallest intersection that a set of ``n`` shingles needs with any partner."""
     return -(-percent * n // 100)
@@ -114,10 +129,7 @@ def _with_partners(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _with_sets(docs: DataFrame, active: DataFrame, words: int) -> DataFrame:
     """Every document's set size and a hash of its set; the set itself where it may have a partner."""
-    active = cut_lineage(active, "screened")
-    if active.count() <= BROADCAST_IDS:
-        active = F.broadcast(active)
-    joined = docs.join(active.withColumn("active", F.lit(True)), "id", "left")
+    joined = docs.join(_small(active.withColumn("active", F.lit(True))), "id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,6 +159,7 @@ def _regions(unique: DataFrame, percent: int) -> DataFrame:
             .filter("take > 0")
             .select("sig", (F.col("shared") / F.col("n")).alias("typical"),
                     F.explode(F.expr("slice(common, 1, take).hash")).alias("hash")))
+    rare = cut_lineage(rare, "rare-shingles")
     pivots = (rare.groupBy("hash").agg(F.max(F.struct("typical", "sig")).alias("top"), F.count("*").alias("size"))
               .filter("size > 1").select("hash", F.col("top.sig").alias("pivot")))
     return rare.join(pivots, "hash").filter("sig <> pivot").select("pivot", "sig").distinct()
