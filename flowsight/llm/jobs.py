@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm import chat, leaks, mixing, quality, repeats, secrets, sharding, similarity_join, sketches, toxicity
-from flowsight.session import ship_package
+from flowsight.llm.workers import prepare_workers
 
 #: Labels up to which their table is sent to every executor.
 BROADCAST_LABELS = 5_000_000
@@ -104,7 +104,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_fingerprints(pairs: DataFrame) -> DataFrame:
     """Fingerprint ``text`` and ``edited``, and compare ``text`` with ``edited`` and ``next``."""
-    ship_package(pairs.sparkSession)
+    prepare_workers(pairs.sparkSession)
     prints = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                           sketches.fingerprint("text").alias("fingerprint"), sketches.fingerprint("edited").alias("edited_fingerprint"),
                           sketches.fingerprint("next").alias("next"))

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from flowsight.llm.shingles import chunks, mix, text_buffers, word_hashes
-from flowsight.session import cut_lineage, ship_package
+from flowsight.llm.workers import prepare_workers
+from flowsight.session import cut_lineage
 
 #: Kinds of bytes whose share of a text is a statistic.
 _BYTES = {
@@ -89,7 +90,7 @@ def train_rules(labelled: DataFrame, text: str = "text", label: str = "label", k
     with one class only, gives a model without rules that scores its share of 1s (1
     without rows).
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     chosen = (labelled.filter(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
                                                               F.xxhash64(F.col(key)).alias("order"))
               .orderBy("order").limit(most_rows))

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsight.llm.shingles import byte_run_hashes, chunks, mix, prefix_sums, text_buffers
-from flowsight.session import cut_lineage, ship_package
+from flowsight.llm.workers import prepare_workers
+from flowsight.session import cut_lineage
 
 #: Texts with repeats up to which their spans are sent to every executor.
 BROADCAST_TEXTS = 2_000_000
@@ -49,7 +50,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     if keep not in ("first", "none"):
         raise ValueError("keep is 'first' or 'none'")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "sig", F.xxhash64("text"))
     texts = cut_lineage(rows.groupBy("sig").agg(
@@ -153,7 +154,9 @@ def _repeated_runs(runs: DataFrame, affected: DataFrame, length: int, later_only
     place = F.struct("least", "sig", "start")
     kinds = cut_lineage(placed.groupBy("mark", "name").agg(F.count("*").alias("times"), F.min(place).alias("earliest"),
                                                            F.max("count").alias("count")), "run-kinds")
-    mixed = kinds.groupBy("mark").count().filter("count > 1").select("mark")
+    mixed = cut_lineage(kinds.groupBy("mark").count().filter("count > 1").select("mark"), "mixed-landmarks")
+    if mixed.count() <= BROADCAST_TEXTS:
+        mixed = F.broadcast(mixed)
     whole = placed.join(kinds.filter("times > 1").select("mark", "name", "earliest"), ["mark", "name"])
     if later_only:
         whole = whole.filter(place != F.col("earliest"))

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from flowsight.llm.components import connected_components
 from flowsight.llm.shingles import mix, shingle_sets
-from flowsight.session import cut_lineage, ship_package
+from flowsight.llm.workers import prepare_workers
+from flowsight.session import cut_lineage
 
 #: Row count up to which a table of document ids is sent to every executor (about 100 MB).
 BROADCAST_IDS = 5_000_000
@@ -53,7 +54,7 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     component.  A null key gets the component of its text, or null if it stands
     alone.  Other columns are ignored.  An empty table gives an empty result.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sets = cut_lineage(_with_sets(docs, _with_partners(docs, words, percent), words), "shingle-sets")
     unique = _once_each(sets)

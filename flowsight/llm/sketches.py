@@ -8,8 +8,6 @@ theirs.  Shingles are runs of 16 bytes, so texts without spaces work too.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,7 +22,7 @@ SCALE = 16
 
 
 @F.arrow_udf(StringType())
-def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def fingerprint(texts: pa.Array) -> pa.Array:
     """The sketch of a text: its kept hashes in order, eight hexadecimal digits each.
 
     Equal texts have equal fingerprints.  A text whose hashes all lie above the
@@ -32,23 +30,22 @@ def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     a null or empty text has an empty fingerprint.
     """
     limit = np.uint32((1 << 32) // SCALE)
-    for texts in batches:
-        raw, ends = text_buffers(texts)
-        out = []
-        for first, last in chunks(ends):
-            part, bounds = raw[ends[first]: ends[last]], ends[first: last + 1] - ends[first]
-            hashes = (byte_run_hashes(part, SHINGLE_BYTES) >> np.uint64(32)).astype(np.uint32)
-            for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-                own = hashes[begin: max(begin, end - SHINGLE_BYTES + 1)]
-                if end > begin and not len(own):
-                    whole = int.from_bytes(part[begin:end].tobytes(), "little")
-                    own = (mix(np.array([whole & (2 ** 64 - 1), whole >> 64], np.uint64)).sum(keepdims=True)
-                           >> np.uint64(32)).astype(np.uint32)
-                kept = np.unique(own[own < limit])
-                if len(own) and not len(kept):
-                    kept = own.min(keepdims=True)
-                out.append(kept.astype(">u4").tobytes().hex())
-        yield pa.array(out, pa.string())
+    raw, ends = text_buffers(texts)
+    out = []
+    for first, last in chunks(ends):
+        part, bounds = raw[ends[first]: ends[last]], ends[first: last + 1] - ends[first]
+        hashes = (byte_run_hashes(part, SHINGLE_BYTES) >> np.uint64(32)).astype(np.uint32)
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            own = hashes[begin: max(begin, end - SHINGLE_BYTES + 1)]
+            if end > begin and not len(own):
+                whole = int.from_bytes(part[begin:end].tobytes(), "little")
+                own = (mix(np.array([whole & (2 ** 64 - 1), whole >> 64], np.uint64)).sum(keepdims=True)
+                       >> np.uint64(32)).astype(np.uint32)
+            kept = np.unique(own[own < limit])
+            if len(own) and not len(kept):
+                kept = own.min(keepdims=True)
+            out.append(kept.astype(">u4").tobytes().hex())
+    return pa.array(out, pa.string())
 
 
 def _compare(a: pa.Array, b: pa.Array, contained: bool) -> pa.Array:

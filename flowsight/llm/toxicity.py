@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.shingles import chunks, text_buffers
-from flowsight.session import cut_lineage, ship_package
+from flowsight.llm.workers import prepare_workers
+from flowsight.session import cut_lineage
 
 ORDER, SYMBOLS = 5, 32
 #: Letters in one passage.
@@ -129,7 +130,7 @@ def score_toxicity(docs: DataFrame, key: str = "doc_id", text: str = "text", lab
     score is 0.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
                        (F.pmod(F.xxhash64(F.col(key)), F.lit(CALIBRATION)) == 0).alias("aside"))
     counts = (rows.select("text", F.when(~F.col("aside"), F.col("label")).alias("label")).mapInArrow(_count, "code int, every long, toxic long, ordinary long")
