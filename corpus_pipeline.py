@@ -36,9 +36,10 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target weights."""
-    named = docs.withColumn("topic", mixing.content_kind(F.col("text")))
+    whole = F.struct(*docs.columns).alias("row")  # other columns may have any name
+    named = docs.select(whole, "doc_id", "text", "source", "lang", mixing.content_kind(F.col("text")).alias("topic"))
     drawn = mixing.keep_probabilities(named, jobs.MIXTURE, jobs.MIXTURE_SHARE)
-    return drawn.filter("kept").select(*docs.columns)
+    return drawn.filter("kept").select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -97,9 +97,10 @@ def _marks(words: Column, size: int, short: list[int]) -> Column:
 
     def marks(own: Column) -> Column:
         smallest = let(F.transform(own, lambda w: F.xxhash64(w)), winnow)
-        shorter = [F.transform(F.slice(own, 1, F.greatest(F.size(own) - (n - 1), F.lit(0))),
-                               lambda _, i, n=n: _whole(F.slice(own, i + 1, n))) for n in short]
-        return F.array_distinct(F.concat(smallest, *shorter))
+        return F.array_distinct(F.concat(smallest, *[every_run(own, n) for n in short]))
+
+    def every_run(own: Column, n: int) -> Column:
+        return F.transform(F.slice(own, 1, F.greatest(F.size(own) - (n - 1), F.lit(0))), lambda _, i: _whole(F.slice(own, i + 1, n)))
 
     return let(words, marks)
 

@@ -32,7 +32,7 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray],
     for _ in range(rounds):
         before = take
         for place, share in zip(places, shares, strict=True):
-            held = np.bincount(place, weights=take, minlength=len(share))
+    XX
             asked = np.where(held > 0, share, 0)
             factor = np.divide(asked * budget / max(asked.sum(), 1e-300), held, out=np.zeros_like(held), where=held > 0)
             take = np.minimum(take * factor[place], tokens)
@@ -88,6 +88,6 @@ def _target_shares(values: np.ndarray, tokens: np.ndarray, target: Mapping[str,
 
 
 def content_kind(text: Column) -> Column:
-    """A coarse topic of a text: licensed, table, dialogue, list or prose."""
+    """A coarse topic of a text: licensed, table, contact or prose (null texts too)."""
     return (F.when(text.rlike(r"(?i)licen[sc]ed? under|all rights reserved|copyright"), "licensed")
             .when(text.contains(" | "), "table").when(text.contains("@"), "contact").otherwise("prose"))
