@@ -32,7 +32,7 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray],
     for _ in range(rounds):
         before = take
         for place, share in zip(places, shares, strict=True):
-    XX
+            held = np.bincount(place, weights=take, minlength=len(share)).astype(float)
             asked = np.where(held > 0, share, 0)
             factor = np.divide(asked * budget / max(asked.sum(), 1e-300), held, out=np.zeros_like(held), where=held > 0)
             take = np.minimum(take * factor[place], tokens)
