@@ -40,15 +40,18 @@ def rejection_reason(value: Column) -> Column:
     and a known service (neither '-' nor empty).  Extra fields are allowed.
 
     The payload is parsed once into a map from field name to JSON type name
-    (bare NaN numbers, which strict JSON rejects, are first rewritten to a
-    marker string and typed 'NAN').  A one-element ``transform`` binds that map
+    (where that fails, bare NaN numbers of float fields, which strict JSON
+    rejects, are rewritten to a marker string and typed 'NAN').  A one-element ``transform`` binds that map
     to a lambda variable, so all 43 field checks read it without re-parsing.
     Each field gets a reason code; the smallest non-zero code wins, which is
     the order of the checks.
     """
-    text = F.regexp_replace(value.cast("string"), r"(:\s*)NaN(?=\s*[,}])", f'$1"{_NAN_MARK}"')
+    text = value.cast("string")
+    floats = "|".join(n for n, k in FLOW_FIELDS if k == "float")
+    # only a bare NaN right after the name of a float field; text values stay as they are
+    marked = F.regexp_replace(text, rf'((?<!\\)"(?:{floats})"\s*:\s*)NaN(?=\s*[,}}])', f'$1"{_NAN_MARK}"')
     types = F.transform_values(
-        F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"),
+        F.try_variant_get(F.coalesce(F.try_parse_json(text), F.try_parse_json(marked)), "$", "map<string,variant>"),
         lambda k, x: F.when(F.try_variant_get(x, "$", "string") == F.lit(_NAN_MARK), F.lit("NAN"))
         .when((k == F.lit("service")) & F.try_variant_get(x, "$", "string").isin("-", ""), F.lit("NOSERVICE"))
         .otherwise(F.schema_of_variant(x)))

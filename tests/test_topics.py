@@ -1,6 +1,7 @@
 """Topic jobs: decoding, validation, verdicts and requested explanations."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,15 @@ def test_force_summary_ends_at_the_output(spark, small):
             total += r.phi
             assert r.cumulative == pytest.approx(total, abs=1e-9)
         assert all(abs(a.phi) >= abs(b.phi) for a, b in zip(items, items[1:]))
+
+
+def test_nan_in_text_is_no_nan_number(spark, small):
+    """A note that mentions NaN leaves a valid payload valid; a NaN number is still reported."""
+    from flowsight.functions.messages import with_rejection
+    valid = with_rejection(spark.read.parquet(f"{small}/flow_messages.parquet").select(F.col("value").cast("string").alias("value"))).filter(
+        "reason is null and value not like '%capture_note%'").limit(1).first().value
+    noted = valid[:-1] + ', "capture_note": "rate: NaN, \\"rate\\": NaN, retried"}'  # made up for the test
+    broken = re.sub(r'"rate": *[^,}]+', '"rate": NaN', noted, count=1)
+    rows = spark.createDataFrame([(noted, ), (broken, )], "value string")
+    got = [r.reason for r in with_rejection(rows).collect()]
+    assert got[0] is None and got[1] is not None and "json" not in got[1]
