@@ -77,8 +77,18 @@ def decode_flow(value: Column) -> Column:
 
     A field that is missing, null or of the wrong kind is null; a payload that
     is not a JSON object gives null in every field.  NaN stays NaN.
+
+    The parser turns numbers and objects in text fields into text.  Payloads that
+    seem to hold one are parsed again for the kinds of those fields.
     """
-    return F.from_json(value.cast("string"), FLOW_SCHEMA)
+    text = value.cast("string")
+    flow = F.from_json(text, FLOW_SCHEMA)
+    texts = [f.name for f in FLOW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    kinds = F.from_json(text, ", ".join(f"{name} variant" for name in texts))
+    strict = flow
+    for name in texts:
+        strict = strict.withField(name, F.when(F.schema_of_variant(kinds[name]) == "STRING", flow[name]))
+    return F.when(text.rlike(rf'"({"|".join(texts)})"\s*:\s*[^"\s]'), strict).otherwise(flow)
 
 
 def encode_json(columns: list[str]) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsight.session import shuffle_partitions
+from flowsight.session import cut_lineage, shuffle_partitions
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -26,14 +26,15 @@ def with_range_buckets(df: DataFrame, order: str, keys: list[str] | tuple = (),
     """Add ``out``: the index of the ``order`` range holding the row, per key group.
 
     Cut points are approximate quantiles per key group, so a key holding a
-    third of all rows is still spread over many ranges.
+    third of all rows is still spread over many ranges.  They are stored before
+    use: every reader of the result sees the same ranges, also after a retry.
     """
     b = _bucket_count(df, buckets)
     if b == 1:
         return df.withColumn(out, F.lit(0))
     probs = [i / b for i in range(1, b)]
-    cuts = df.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("_cuts"))
+    cuts = cut_lineage(df.groupBy(*keys).agg(
+        F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("_cuts")), "range-cuts")
     joined = df.join(F.broadcast(cuts), list(keys), "inner") if keys else df.crossJoin(F.broadcast(cuts))
     # number of cut points strictly below the value: equal values share a range
     return joined.withColumn(
@@ -78,3 +79,19 @@ def row_positions(df: DataFrame, order: list[str], keys: list[str] | tuple = (),
     """0-based position of each row within ``keys`` in ``order`` (ties broken by
     the later order columns; rows equal in all of them get distinct positions)."""
     return running_sums(df, order, {out: F.lit(1).cast("long")}, keys, inclusive=False)
+
+
+def positions_across(df: DataFrame, group: str, order: list[str], out: str = "position") -> DataFrame:
+    """0-based position of each row by ``group``, an integer column with few values
+    such as a topic's partition, and then by ``order``.
+
+    Rows are ranked inside their group, in ranges of ``order``, and the sizes of
+    earlier groups are added, so a group with all rows is spread like any other.
+    A null group comes first.
+    """
+    grouped = df.withColumn("_group", F.coalesce(F.col(group).cast("long"), F.lit(-2 ** 63)))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)  # one row per group
+    before = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_group", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return (row_positions(grouped, order, ["_group"], out="_place").join(F.broadcast(before), "_group")
+            .withColumn(out, F.col("_place") + F.col("_before")).drop("_group", "_place", "_before"))

@@ -71,6 +71,40 @@ def test_decode_keeps_nan_and_nulls_wrong_kinds(spark):
     assert all(rows[2][n] is None for n, _ in FLOW_FIELDS)
 
 
+def test_decode_nulls_text_fields_of_another_kind(spark):
+    payloads = [json.dumps(_flow(proto=6, service={"name": "http"}, rate=2.5)), json.dumps(_flow(note='"proto": 6'))]
+    rows = {r.offset: r for r in TP.decode_payloads(_messages(spark, payloads)).collect()}
+    assert (rows[0].proto, rows[0].service, rows[0].state, rows[0].rate) == (None, None, "FIN", 2.5)
+    assert (rows[1].proto, rows[1].service) == ("tcp", "http")
+
+
+def test_positions_of_a_topic_with_one_partition(spark):
+    """One partition spreads over many ranges, and ids follow partition and offset."""
+    from flowsight.operators.ranking import positions_across, with_range_buckets
+    one = spark.range(2000).select(F.lit(0).alias("partition"), (F.col("id") * 3).alias("offset"))
+    assert with_range_buckets(one, "offset", ["partition"], 8).select("_bucket").distinct().count() == 8
+    both = one.unionByName(spark.createDataFrame([(2, 5), (1, 9), (1, 9), (None, 1)], "partition int, offset bigint"))
+    rows = positions_across(both, "partition", ["offset"]).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(2004))
+    keys = [(-1 if r.partition is None else r.partition, r.offset) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_every_requested_verdict_is_explained_or_reported(spark, odd, tmp_path):
+    phi = TP.explain_requested_verdicts(spark, odd, out=str(tmp_path / "explained"))
+    columns = ["partition", "offset", "task"]
+    explained = {tuple(r) for r in phi.select(*columns).distinct().collect()}
+    reported = spark.read.parquet(str(tmp_path / "explained" / "unexplained"))
+    missing = {tuple(r) for r in reported.select(*columns).collect()}
+    requests = TP.read_table(spark, odd, "explain_requests")
+    asked = TP.with_scored(TP.read_table(spark, odd, "scored_messages").join(
+        requests, ["topic", "partition", "offset"], "left_semi")).select("partition", "offset", "s.predictions").collect()
+    wanted = {(r.partition, r.offset, "binary") for r in asked} | {
+        (r.partition, r.offset, "multiclass") for r in asked if r.predictions == 1}
+    assert explained | missing == wanted and not explained & missing
+    assert "model_malformed" in {r.reason for r in reported.collect()}
+
+
 def test_quarantine_and_valid_rows_partition_input(spark, odd):
     q = TP.quarantine_flow_messages(spark, odd).count()
     from flowsight.functions.messages import with_rejection
