@@ -15,29 +15,39 @@ from flowsight.session import cut_lineage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject; a text that is null counts as empty."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = docs.withColumn("_score", model.score(quality.text_statistics("text")))
-    return scored.filter(F.col("_score") >= jobs.THRESHOLD).drop("_score")
+    scored = docs.select(F.struct("*").alias("row"), model.score(quality.text_statistics("text")).alias("score"))
+    return scored.filter(F.col("score") >= jobs.THRESHOLD).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = similarity_join.jaccard_components(docs)
-    copies = groups.filter("component_id <> doc_id").select("doc_id").distinct()
-    return _without(docs, copies)
+    """Keep one document of each group of near copies, and one of each row that repeats.
+
+    Documents are told apart by id and text together, so null and repeated ids do no harm.
+    Which document of a group stays depends on its content, not on the order of rows.
+    """
+    named = _named(docs)
+    groups = cut_lineage(similarity_join.jaccard_components(named.select("name", "row.text"), key="name"), "groups")
+    kept = _without(named, groups.filter("component_id <> name"))
+    again = cut_lineage(groups.filter("component_id = name").groupBy("name").count().filter("count > 1").select("name"), "repeated")
+    if not again.isEmpty():
+        again = _small(again)
+        once = kept.join(again, "name", "left_semi").groupBy("name").agg(F.first("row").alias("row"))
+        kept = kept.join(again, "name", "left_anti").unionByName(once)
+    return kept.select("row.*")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.filter("contaminated").select("doc_id").distinct())
+    named = _named(docs)
+    found = leaks.find_leaks(named.select("name", "row.text"), spark.read.parquet(f"{folder}/benchmark.parquet"), key="name")
+    return _without(named, found.filter("contaminated")).select("row.*")
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target weights."""
-    whole = F.struct(*docs.columns).alias("row")  # other columns may have any name
-    named = docs.select(whole, "doc_id", "text", "source", "lang", mixing.content_kind(F.col("text")).alias("topic"))
+    named = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang", mixing.content_kind(F.col("text")).alias("topic"))
     drawn = mixing.keep_probabilities(named, jobs.MIXTURE, jobs.MIXTURE_SHARE)
     return drawn.filter("kept").select("row.*")
 
@@ -56,11 +66,18 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids = cut_lineage(ids, "dropped")
-    if ids.count() <= jobs.BROADCAST_LABELS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti")
+def _named(docs: DataFrame) -> DataFrame:
+    """(name, row): a number for each id and text, and the whole row, whose columns may have any name."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("name"), F.struct("*").alias("row"))
+
+
+def _without(named: DataFrame, dropped: DataFrame) -> DataFrame:
+    return named.join(_small(cut_lineage(dropped.select("name").distinct(), "dropped")), "name", "left_anti")
+
+
+def _small(names: DataFrame) -> DataFrame:
+    """``names``, sent to every executor if there are few; more of them are shuffled."""
+    return F.broadcast(names) if names.count() <= jobs.BROADCAST_LABELS else names
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

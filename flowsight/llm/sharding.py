@@ -49,6 +49,7 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: Sequence[str], slo
     equal to one another.  An existing column named ``out`` is replaced.
     """
     owner = [(slot, shards[shard]) for slot, shard in enumerate(fill_table(shards, slots))]
-    table = df.sparkSession.createDataFrame(owner, "`_slot` int, `_shard` string")
-    placed = df.drop(out).withColumn("_slot", F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int"))
-    return placed.join(F.broadcast(table), "_slot").drop("_slot").withColumnRenamed("_shard", out)
+    table = df.sparkSession.createDataFrame(owner, "slot int, shard string")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
+    placed = df.drop(out).select(F.struct("*").alias("row"), slot.alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select("row.*", F.col("shard").alias(out))
