@@ -1,4 +1,4 @@
-"""Categorical and numeric encoders: fixed and learned one-hot vocabularies,
+"""Categorical and numeric encoders: learned one-hot vocabularies,
 alphabetical label encoding and min-max scaling."""
 
 from __future__ import annotations
@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 from flowsight.functions.columns import indicator
 
 
-def one_hot_fixed(df: DataFrame, column: str, categories: list[str]) -> DataFrame:
-    """Add a 0/1 column ``<column>_<category>`` per listed category (exact match);
-    an unlisted value gives all zeros and the source column stays."""
-    return df.withColumns({f"{column}_{c}": indicator(column, c) for c in categories})
-
-
 def learn_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct values of each categorical column, sorted by code point.
 

@@ -50,17 +50,6 @@ def select_features(df: DataFrame, features: list[str], target: str | None = Non
     return df.select(*cols)
 
 
-def filter_by_class(df: DataFrame, column: str | Column, value, keep: bool = True) -> DataFrame:
-    """Keep only rows of one class, or remove that class (null-safe)."""
-    c = F.col(column) if isinstance(column, str) else column
-    cond = c.eqNullSafe(F.lit(value))
-    return df.where(cond if keep else ~cond)
-
-
-def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def strip_pattern(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """Remove every match of a regular expression from a string column."""
     return df.withColumn(column, F.regexp_replace(F.col(column), pattern, ""))
