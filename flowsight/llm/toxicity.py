@@ -1,14 +1,17 @@
-"""Toxicity: class-conditional Kneser-Ney models over letters.
+"""Toxicity: class-conditional Kneser-Ney models over characters, and models over words.
 
-One model reads toxic documents and one reads ordinary ones.  Each predicts a letter
+One model reads toxic documents and one reads ordinary ones.  Each predicts a character
 from the four before it with absolute discounting; what the discount frees goes to a
 shared model of shorter contexts, whose continuation counts come from every document,
 labelled or not, so expressions rare in one class are judged by how the whole corpus
-writes.  A text's score compares the two log-likelihoods per letter, over the whole text
-and over its most toxic passage.
-
-Letters are folded into 32 symbols, so a model has at most 32 ** 5 entries whatever the
-corpus, and the compared models are one table of bytes with that many cells (34 MB).
+writes.  A second pair of models does the same for whole words of any length, without
+context.  A text's score compares the log-likelihoods, over the whole text and over its
+most toxic passage.
+
+Characters are those of any script, with digits and signs; only case and the kind of
+white space are ignored.  All runs and words of the corpus are counted in a table that
+grows with it.  Documents are joined with that table: it is sent to every executor while
+it is small, and else each group of documents gets the entries that it holds.
 """
 
 from __future__ import annotations
@@ -17,104 +20,197 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from flowsight.llm.shingles import chunks, text_buffers
+from flowsight.llm.shingles import chunks, mix, text_buffers, word_hashes
 from flowsight.llm.workers import prepare_workers
 from flowsight.session import cut_lineage
 
-ORDER, SYMBOLS = 5, 32
-#: Letters in one passage.
-PASSAGE = 64
+#: Characters in one run.
+ORDER = 5
+#: Characters, and words, in one passage.
+PASSAGE, PASSAGE_WORDS = 64, 10
 #: One labelled row in so many calibrates the score.
 CALIBRATION = 5
 #: Steps of the stored log-likelihood ratio per unit.
 STEPS = 8.0
-
-_SKIP = 255  # first byte of a character beyond ASCII; the byte that follows stands for it
-_FOLD = np.zeros(256, np.uint8)
-_FOLD[65:91] = _FOLD[97:123] = np.arange(1, 27)
-_FOLD[0x80:0xC0] = 27 + (np.arange(0x80, 0xC0) & 0x1F) % 5  # the same for both cases of Latin letters
-_FOLD[0xC0:] = _SKIP
-
-
-def _letter_runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each chunk of texts, the code of every run of ``ORDER`` symbols, and the
-    bounds of each text's runs.  Anything but letters is one blank symbol."""
-    raw, ends = text_buffers(column)
-    for first, last in chunks(ends):
-        symbols, bounds = _FOLD[raw[ends[first]: ends[last]]], ends[first: last + 1] - ends[first]
-        blank = symbols == 0
+#: Entries up to which the table is sent to every executor, and documents that share a part of a larger one.
+BROADCAST_ENTRIES, GROUP_ROWS = 5_000_000, 1000
+#: Bytes of text read at once.
+READ_BYTES = 1 << 20
+
+_BLANK, _CHARACTERS = 32, 0x110000
+_IS_BLANK = np.zeros(_CHARACTERS, bool)
+_IS_BLANK[[*range(33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Punctuation parts words; other signs belong to them, as they often stand for letters.
+_WORD_BYTES = np.arange(256, dtype=np.uint8)
+_WORD_BYTES[list(b".,;:!?\"'()[]")] = _BLANK
+
+
+def _run_codes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Code of the ``size`` symbols from every position on; the last ones run into blanks."""
+    codes = np.zeros(len(symbols), np.uint64)
+    padded = np.append(symbols, np.full(size, _BLANK, np.uint64))
+    for j in range(size):
+        codes = codes * _BASE + padded[j: j + len(symbols)]
+    return mix(codes + np.uint64(size))
+
+
+def _read(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their characters and n + 1 offsets, and the hashes of their words and n + 1 offsets."""
+    lower = pc.utf8_lower(column.fill_null("").cast(pa.large_string()))
+    raw, ends = text_buffers(lower)
+    for first, last in chunks(ends, READ_BYTES):
+        part, bounds = raw[ends[first]: ends[last]], ends[first: last + 1] - ends[first]
+        words, word_bounds = word_hashes(_WORD_BYTES[part], bounds)
+        starts = np.append(0, np.cumsum((part & 0xC0) != 0x80))  # bytes that begin a character
+        symbols = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)
+        bounds = starts[bounds]
+        blank = _IS_BLANK[symbols]
         again = np.zeros(len(symbols), bool)
         again[1:] = blank[1:] & blank[:-1]
         again[bounds[:-1][bounds[:-1] < len(symbols)]] = False
-        keep = (symbols != _SKIP) & ~again
-        bounds = np.append(0, np.cumsum(keep))[bounds]
-        symbols = symbols[keep].astype(np.int32)
-        codes = np.zeros(len(symbols), np.int32)
-        for j in range(ORDER):
-            codes[: len(symbols) - j] = codes[: len(symbols) - j] * SYMBOLS + symbols[j:]
-        yield codes, np.column_stack([bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - ORDER + 1)])
+        bounds = np.append(0, np.cumsum(~again))[bounds]
+        lead = (ORDER - 1) * np.arange(len(bounds))  # blanks before each text, so that its first characters are predicted too
+        led = np.full(bounds[-1] + lead[-1], _BLANK, np.uint64)
+        led[np.arange(bounds[-1]) + np.repeat(lead[1:], np.diff(bounds))] = np.where(blank, _BLANK, symbols)[~again]
+        yield led, bounds + lead, words, word_bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs and words with how often each class has them; words have the context 0."""
     for batch in batches:
         label = np.array([-1 if x is None else x for x in batch.column("label").to_pylist()], np.int8)
-        groups: dict[str, list[np.ndarray]] = {"every": [], "toxic": [], "ordinary": []}
         first = 0
-        for codes, bounds in _letter_runs(batch.column("text")):
-            kind = np.full(len(codes), -2, np.int8)
-            for i, (a, b) in enumerate(bounds):
-                kind[a:b] = label[first + i]
-            first += len(bounds)
-            groups["every"].append(codes[kind > -2])
-            groups["toxic"].append(codes[kind == 1])
-            groups["ordinary"].append(codes[kind == 0])
-        for name, found in groups.items():
-            codes, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.int32), return_counts=True)
-            zeros = np.zeros(len(codes), np.int64)
-            yield pa.RecordBatch.from_pydict({"code": pa.array(codes.astype(np.int32))} | {
-                n: pa.array(counts if n == name else zeros) for n in groups})
-
-
-def _shared_model(codes: np.ndarray) -> np.ndarray:
-    """Probability of each run's last symbol after the three before it, from continuation counts."""
-    cells = SYMBOLS ** (ORDER - 1)
-    suffix = codes % cells
-    before = np.bincount(suffix, minlength=cells).astype(float)  # different symbols seen in front
-    total = before.reshape(-1, SYMBOLS).sum(1)
-    kinds = (before.reshape(-1, SYMBOLS) > 0).sum(1)
-    discount = 0.5
-    context = suffix // SYMBOLS
-    return (np.maximum(before[suffix] - discount, 0) + discount * kinds[context] / SYMBOLS) / total[context]
-
-
-def compare_models(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio (toxic over ordinary) of every possible run, in ``1 / STEPS``.
-
-    ``codes`` are the runs of the corpus, with how often each class wrote them.
+        for symbols, bounds, words, word_bounds in _read(batch.column("text")):
+            own = label[first: first + len(bounds) - 1]
+            first += len(own)
+            shorter, middle = _run_codes(symbols, ORDER - 1), _run_codes(symbols, ORDER - 2)
+            whole = np.arange(len(symbols)) + ORDER <= np.repeat(bounds[1:], np.diff(bounds))
+            for codes, kind, places in ((_run_codes(symbols, ORDER), np.repeat(own, np.diff(bounds)), np.flatnonzero(whole)),
+                                        (words, np.repeat(own, np.diff(word_bounds)), np.arange(len(words)))):
+                if not len(places):
+                    continue
+                places = places[np.argsort(codes[places])]
+                found = codes[places]
+                starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+                at = places[starts]
+                none = np.zeros(len(at), np.uint64)
+                context, suffix, inner = (none, none, none) if codes is words else (shorter[at], shorter[at + 1], middle[at + 1])
+                yield pa.RecordBatch.from_pydict({
+                    "code": pa.array(found[starts].view(np.int64)), "context": pa.array(context.view(np.int64)),
+                    "suffix": pa.array(suffix.view(np.int64)), "middle": pa.array(inner.view(np.int64)),
+                    "toxic": pa.array(np.add.reduceat((kind[places] == 1).astype(np.int64), starts)),
+                    "ordinary": pa.array(np.add.reduceat((kind[places] == 0).astype(np.int64), starts))})
+
+
+def _shared_model(runs: DataFrame) -> DataFrame:
+    """Probability of each run's last character after the three before it, from continuation counts."""
+    suffixes = runs.groupBy("middle", "suffix").agg(F.count("*").alias("before"))  # different characters seen in front
+    middles = suffixes.groupBy("middle").agg(F.sum("before").alias("total"), F.count("*").alias("kinds"))
+    return suffixes.join(middles, "middle").select(
+        "suffix", ((F.col("before") - 0.5 + 0.5 * F.col("kinds") / _CHARACTERS) / F.col("total")).alias("shared"))
+
+
+def _ratios(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Log-likelihood ratio (toxic over ordinary) of every entry, in ``1 / STEPS``; entries that favour neither are left out.
+
+    ``counts`` has a ``shared`` probability for what the discount frees.
     """
-    cells = SYMBOLS ** (ORDER - 1)
-    shared, context = _shared_model(codes), codes // SYMBOLS
-    logs, unseen = [], []
-    for counts in (toxic, ordinary):
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
+    classes = ("toxic", "ordinary")
+    seen = counts.agg(*[F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in classes for n in (1, 2)]).first()
+
+    def likelihood(name: str) -> Column:
+        once, twice = seen[f"{name}1"], seen[f"{name}2"]
         discount = once / (once + 2 * twice) if once else 0.5
-        total = np.bincount(context, weights=counts, minlength=cells)
-        kinds = np.bincount(context[counts > 0], minlength=cells)
-        freed = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-        logs.append(np.log(np.maximum(counts - discount, 0) / np.maximum(total[context], 1) + freed[context] * shared))
-        unseen.append(np.log(freed))
-    table = np.repeat(_steps(unseen[0] - unseen[1]), SYMBOLS)
-    table[codes] = _steps(logs[0] - logs[1])
-    return table
+        total = F.greatest(F.col(f"{name}_total"), F.lit(1))
+        freed = F.when(F.col(f"{name}_total") > 0, discount * F.col(f"{name}_kinds") / total).otherwise(1.0)
+        return F.log(F.greatest(F.col(name) - discount, F.lit(0.0)) / total + freed * F.col("shared"))
+
+    ratio = F.rint((likelihood("toxic") - likelihood("ordinary")) * STEPS)
+    return (counts.join(totals, "context").select("code", F.greatest(F.least(ratio, F.lit(127)), F.lit(-127)).cast("byte").alias("ratio"))
+            .filter("ratio <> 0"))
 
 
-def _steps(ratio: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(ratio * STEPS), -127, 127).astype(np.int8)
+def compare_models(counts: DataFrame) -> DataFrame:
+    """(code, ratio) of the runs and words of the corpus, from how often each class has them."""
+    def totals(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("context").agg(*[f(c).alias(f"{c}_{n}") for c in ("toxic", "ordinary") for n, f in (
+            ("total", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0)))])
+
+    runs, words = counts.filter("context <> 0"), counts.filter("context = 0")
+    known = words.filter("toxic + ordinary > 0")  # other words say nothing
+    return _ratios(runs.join(_shared_model(runs), "suffix"), totals(runs)).unionByName(
+        _ratios(known.withColumn("shared", F.lit(1 / max(1, words.count()))), F.broadcast(totals(known))))
+
+
+def _evidence(texts: pa.Array, codes: np.ndarray, ratios: np.ndarray) -> pa.Array:
+    """Mean log-likelihood ratio and that of the most toxic passage, by characters and by words.
+
+    ``codes`` are in order and hold every entry of the texts that favours a class.
+    """
+    out = []
+    for symbols, bounds, words, word_bounds in _read(texts):
+        parts = []
+        for own, starts, ends, passage in (
+                (_run_codes(symbols, ORDER), bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - ORDER + 1), PASSAGE),
+                (words, word_bounds[:-1], word_bounds[1:], PASSAGE_WORDS)):
+            found = np.zeros(len(own), np.int64)
+            if len(codes):
+                places = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+                found = np.where(codes[places] == own, ratios[places], 0)
+            sums = np.append(0, np.cumsum(found, dtype=np.int64)) / STEPS
+            for a, b in zip(starts, ends, strict=True):
+                run = sums[a: b + 1]
+                peak = (run[passage:] - run[:-passage]).max() if b - a > passage else run[-1] - run[0]
+                parts.append([(run[-1] - run[0]) / max(1, b - a), peak / passage])
+        n = len(parts) // 2
+        out += [a + b for a, b in zip(parts[:n], parts[n:], strict=True)]
+    return pa.array(out, pa.list_(pa.float64()))
+
+
+def _sorted_entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    codes = table["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], table["ratio"].to_numpy()[order]
+
+
+def _with_evidence(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """(id, label, aside, evidence) of every row."""
+    if table.count() <= BROADCAST_ENTRIES:
+        entries = rows.sparkSession.sparkContext.broadcast(_sorted_entries(table.toArrow()))
+
+        @F.arrow_udf("array<double>")
+        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield _evidence(texts, *entries.value)
+
+        return rows.select("id", "label", "aside", evidence("text").alias("evidence"))
+
+    grouped = cut_lineage(rows.withColumn("group", F.floor(F.monotonically_increasing_id() / GROUP_ROWS)), "toxicity-groups")
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column("group").to_numpy()
+            for group in np.unique(groups):
+                texts = batch.column("text").filter(pa.array(groups == group))
+                codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *[
+                    np.unique(np.append(_run_codes(symbols, ORDER), words)) for symbols, _, words, _ in _read(texts)]]))
+                yield pa.RecordBatch.from_pydict({"group": pa.array(np.full(len(codes), group)), "code": pa.array(codes.view(np.int64))})
+
+    def score(docs: pa.Table, entries: pa.Table) -> pa.Table:
+        texts = pa.concat_arrays(docs["text"].chunks)
+        return docs.select(["id", "label", "aside"]).append_column("evidence", _evidence(texts, *_sorted_entries(entries)))
+
+    needed = grouped.select("group", "text").mapInArrow(held, "group long, code long").distinct().join(table, "code")
+    schema = StructType(rows.select("id", "label", "aside").schema.fields).add("evidence", ArrayType(DoubleType()))
+    return grouped.groupBy("group").cogroup(needed.groupBy("group")).applyInArrow(score, schema)
 
 
 def score_toxicity(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label") -> DataFrame:
@@ -125,34 +221,21 @@ def score_toxicity(docs: DataFrame, key: str = "doc_id", text: str = "text", lab
 
     Returns one row per input row: ``key`` and ``score``, the probability of toxicity, 0
     to 1.  Texts are read whole.  Rows with a null label only add to the shared counts.
-    A null or empty text, and one without letters, scores as a text that favours neither
+    A null or empty text, and one of white space, scores as a text that favours neither
     class.  Repeated rows count as often as they occur.  If a class has no rows, every
     score is 0.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
                        (F.pmod(F.xxhash64(F.col(key)), F.lit(CALIBRATION)) == 0).alias("aside"))
-    counts = (rows.select("text", F.when(~F.col("aside"), F.col("label")).alias("label")).mapInArrow(_count, "code int, every long, toxic long, ordinary long")
-              .groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
-    toxic, ordinary = counts["toxic"].to_numpy().astype(float), counts["ordinary"].to_numpy().astype(float)
-    if not toxic.sum() or not ordinary.sum():
+    counts = cut_lineage(
+        rows.select("text", F.when(~F.col("aside"), F.col("label")).alias("label"))
+        .mapInArrow(_count, "code long, context long, suffix long, middle long, toxic long, ordinary long")
+        .groupBy("code", "context", "suffix", "middle").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity-counts")
+    seen = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    if not seen[0] or not seen[1]:
         return rows.select(F.col("id").alias(key), F.lit(0.0).alias("score"))
-    table = spark.sparkContext.broadcast(compare_models(counts["code"].to_numpy(), toxic, ordinary))
-
-    @F.arrow_udf("array<double>")
-    def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            out = []
-            for codes, bounds in _letter_runs(texts):
-                sums = np.append(0, np.cumsum(table.value[codes], dtype=np.int64)) / STEPS
-                for a, b in bounds:
-                    own = sums[a: b + 1]
-                    peak = (own[PASSAGE:] - own[:-PASSAGE]).max() if b - a > PASSAGE else own[-1] - own[0]
-                    out += [(own[-1] - own[0]) / max(1, b - a), peak / PASSAGE]
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * 2, pa.array(out, pa.float64()))
-
-    found = cut_lineage(rows.select("id", "label", "aside", evidence("text").alias("evidence")), "toxicity")
+    found = cut_lineage(_with_evidence(rows, cut_lineage(compare_models(counts), "toxicity-ratios")), "toxicity")
     vectors = found.select("id", "label", "aside", array_to_vector("evidence").alias("features"))
     known = vectors.filter("label is not null").select(F.col("label").cast("double").alias("label"), "aside", "features")
     unread = known.filter("aside")
