@@ -17,8 +17,8 @@ from pyspark.sql.types import DoubleType, StringType
 from flowsight.llm.shingles import byte_run_hashes, chunks, mix, text_buffers
 
 SHINGLE_BYTES = 16
-#: One hash in so many is kept.
-SCALE = 16
+#: One hash in so many is kept; enough for texts of a few words to be compared.
+SCALE = 2
 
 
 @F.arrow_udf(StringType())

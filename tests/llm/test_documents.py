@@ -116,3 +116,14 @@ def test_fingerprints_estimate_similarity(spark):
     assert got["same"].like == 1 and got["empty"].like == 1 and got["short"].like == 0
     assert abs(got["half"].like - 0.5) < 0.12 and got["half"].part > 0.95 and got["half"].within
     assert got["other"].like < 0.05
+
+
+def test_fingerprints_compare_short_texts(spark):
+    prepare_workers(spark)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghij ", k=80)) for _ in range(200)]
+    frame = spark.createDataFrame([(t, t[:55] + t[:25]) for t in texts], "a string, b string")
+    got = frame.select("a", "b", sketches.likeness(sketches.fingerprint("a"), sketches.fingerprint("b")).alias("like")).collect()
+    for r in got:
+        a, b = ({t[i:i + 16] for i in range(len(t) - 15)} for t in (r.a, r.b))
+        assert r.like > 0 and abs(r.like - len(a & b) / len(a | b)) < 0.3
