@@ -27,11 +27,12 @@ KINDS = ("assign", "access", "hex", "entropy")
 SHORTEST_VALUE = 6
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: Random strings that are no secrets: UUIDs, checksums named as such, data and file paths.
-ALLOWED = (r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$", r"^(sha|md5)[0-9]*[-=_]", r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$")
+#: Strings that are no secrets: UUIDs, checksums named as such, data and file paths, and words joined by signs or capitals.
+ALLOWED = (r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$", r"^(sha|md5)[0-9]*[-=_]", r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$",
+           r"^[-_=]*[A-Za-z][a-z]*([-_=]+[A-Za-z][a-z]*)+[-_=]*$", r"^[A-Z]?[a-z]+([A-Z][a-z]{2,})+$")
 WINDOW = 20
 #: Least entropy (bits) of a window, by the characters that the string is made of.
-DIGITS_BITS, HEX_BITS, KEY_BITS = 3.1, 3.3, 3.7
+DIGITS_BITS, HEX_BITS, KEY_BITS, LETTERS_BITS = 3.1, 3.3, 3.7, 3.6
 
 
 def find_secrets(docs: DataFrame, text: str = "text", allowed: tuple[str, ...] = ALLOWED,
@@ -78,10 +79,9 @@ def _random_strings(body: Column, allowed: tuple[str, ...]) -> Column:
         listed = F.lit(False)
         for pattern in allowed:
             listed = listed | word.rlike(pattern)
-        bits = (F.when(word.rlike("^[0-9]+$"), DIGITS_BITS).when(word.rlike("^[0-9a-fA-F]+$"), HEX_BITS)
-                .otherwise(KEY_BITS))
-        # words and rulers have no digit, and need no windows
-        return F.when(~word.rlike("[0-9]") | listed, False).otherwise(highest_entropy(word) >= bits)
+        bits = (F.when(~word.rlike("[0-9]"), LETTERS_BITS).when(word.rlike("^[0-9]+$"), DIGITS_BITS)
+                .when(word.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(KEY_BITS))
+        return F.when(listed, False).otherwise(highest_entropy(word) >= bits)
 
     return F.transform(F.filter(pairs, suspect), lambda p: p["place"])
 
