@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import chat, leaks, mixing, quality, repeats, secrets, sharding, similarity_join, sketches, toxicity
+from flowsight.llm import (chat, leaks, manifest, mixing, quality, repeats, secrets, sharding, similarity_join, sketches, toxicity,
+                           vector_codes)
 from flowsight.llm.workers import prepare_workers
+from flowsight.session import cut_lineage
 
 #: Labels up to which their table is sent to every executor.
 BROADCAST_LABELS = 5_000_000
@@ -122,3 +124,27 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree by 80 % or more."""
     return similarity_join.jaccard_components(_table(spark, folder, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings in 16 parts of 64 entries, with their errors and the errors of each label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.train_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = cut_lineage(vector_codes.encode_vectors(vectors, books).select("vec_id", "label", "code", "error"), "codes")
+    by_label = cut_lineage(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    if by_label.count() <= BROADCAST_LABELS:
+        by_label = F.broadcast(by_label)
+    digits = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Check documents against the manifest of their dataset.
+
+    ``leaf`` holds each document's hash when the manifest was made, ``changed`` its present
+    hash where that may differ.  A document is verified if its version has the same root.
+    """
+    found = manifest.build_manifest(docs, group="source", order="doc_id")
+    folded = F.coalesce(F.element_at("copies", -1), "root")
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
