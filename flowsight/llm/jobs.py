@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import (chat, leaks, manifest, mixing, quality, repeats, secrets, sharding, similarity_join, sketches, toxicity,
-                           vector_codes)
+from flowsight.llm import (chat, chosen_paths, leaks, manifest, mixing, quality, repeats, secrets, sharding, similarity_join, sketches,
+                           toxicity, vector_codes)
 from flowsight.llm.workers import prepare_workers
 from flowsight.session import cut_lineage
 
@@ -148,3 +148,8 @@ def verify_documents(docs: DataFrame) -> DataFrame:
     found = manifest.build_manifest(docs, group="source", order="doc_id")
     folded = F.coalesce(F.element_at("copies", -1), "root")
     return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree by 85 % or more, and the one of each that stays."""
+    return chosen_paths.near_duplicates(_table(spark, folder, "documents"), words=5, percent=85)
