@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowsight.llm import (chat, chosen_paths, leaks, manifest, mixing, quality, repeats, secrets, sharding, similarity_join, sketches,
                            toxicity, vector_codes)
-from flowsight.llm.workers import prepare_workers
 from flowsight.session import cut_lineage
 
 #: Labels up to which their table is sent to every executor.
@@ -106,12 +105,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_fingerprints(pairs: DataFrame) -> DataFrame:
     """Fingerprint ``text`` and ``edited``, and compare ``text`` with ``edited`` and ``next``."""
-    prepare_workers(pairs.sparkSession)
-    prints = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                          sketches.fingerprint("text").alias("fingerprint"), sketches.fingerprint("edited").alias("edited_fingerprint"),
-                          sketches.fingerprint("next").alias("next"))
-    return prints.withColumns({"near_edited": sketches.likeness("fingerprint", "edited_fingerprint"),
-                               "near_next": sketches.likeness("fingerprint", "next")}).drop("next")
+    rows = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next")
+    return sketches.compare_texts(rows, "text", ["edited", "next"], printed=["text", "edited"]).withColumnRenamed("text_fingerprint", "fingerprint")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

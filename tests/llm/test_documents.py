@@ -127,3 +127,14 @@ def test_fingerprints_compare_short_texts(spark):
     for r in got:
         a, b = ({t[i:i + 16] for i in range(len(t) - 15)} for t in (r.a, r.b))
         assert r.like > 0 and abs(r.like - len(a & b) / len(a | b)) < 0.3
+
+
+def test_compared_texts_equal_fingerprint_columns(spark):
+    long_text = _text(60_000)
+    rows = [(i, t, u, "kept") for i, (t, u) in enumerate([(_text(50), _text(9)), (None, ""), ("", None), (long_text, long_text[9:]), ("ab", "ab"), ("ab", "ab")])]
+    frame = spark.createDataFrame(rows, "doc_id long, a string, b string, sketch string")
+    got = sketches.compare_texts(frame, "a", ["b"], printed=["a", "b"])
+    want = frame.select("doc_id", "sketch", sketches.fingerprint("a").alias("a_fingerprint"), sketches.fingerprint("b").alias("b_fingerprint")).withColumn(
+        "near_b", sketches.likeness("a_fingerprint", "b_fingerprint"))
+    assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert sketches.compare_texts(frame.limit(0), "a", ["b"], printed=[]).count() == 0
