@@ -11,7 +11,8 @@ pair.
 2. **Small nodes** are compared exhaustively on full shingle sets.  Larger ones are compared
    in blocks, each with the node's most central member, which joins up big groups of copies.
 3. **Large nodes** whose members are not all linked by then branch again, down to ``DEPTH``.
-   In the nodes that stay large, members outside the largest group meet all others in blocks.
+   Branches don't part near copies.  So where a group of them is much of a node, or a node
+   stays large, the members outside its largest group meet all others in blocks.
 
 A task never holds more than two blocks, whatever the size of a node or group.
 """
@@ -32,7 +33,7 @@ from flowsight.llm.workers import prepare_workers
 from flowsight.session import cut_lineage
 
 #: Documents that are compared with one another in one task.
-BLOCK = 256
+BLOCK = 512
 #: Levels at which nodes branch.
 DEPTH = 3
 #: Minwise tokens from which the branches below the first level are selected.
@@ -75,11 +76,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("name"))
     marks = cut_lineage(_marks(docs, words, first_tokens(percent / 100, recall)), "minwise-tokens")
     nodes = cut_lineage(_nodes(marks.select("sig", F.posexplode("tokens").alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "sig").distinct()), "nodes")
+        "tree", F.xxhash64("tree", "token").alias("node"), "sig").distinct()), "nodes")
     texts = _texts(docs, marks, nodes, words)
-    links = cut_lineage(_compare(_blocks(nodes), texts, words, percent), "links")
+    # a pair shares one of so many first tokens with the asked probability, if it needs no further branches
+    enough = math.ceil(math.log(1 - recall) / math.log(1 - min(percent / 100, 0.999)))
+    links = cut_lineage(_compare(_blocks(nodes.filter((F.col("size") <= BLOCK) | (F.col("tree") < enough))), texts, words, percent), "links")
     groups = cut_lineage(connected_components(links), "groups")
-    rest = _branches(nodes.filter(F.col("size") > BLOCK), texts, groups, 100 / percent - 1)
+    rest = _branches(nodes.filter(F.col("size") > BLOCK), texts, groups, 100 / percent - 1, enough)
     if rest is not None:
         links = links.unionByName(cut_lineage(_compare(rest, texts, words, percent), "links"))
         groups = connected_components(links)
@@ -125,8 +128,8 @@ def _marks(docs: DataFrame, words: int, tokens: int) -> DataFrame:
 
 def _nodes(members: DataFrame) -> DataFrame:
     """Add ``size`` to the members of every node with two or more; nodes with equal members count once."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("sig")).alias("members")).filter("size > 1")
-    once = sizes.groupBy("size", "members").agg(F.min("node").alias("node")).select("node", "size")
+    sizes = members.groupBy("tree", "node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("sig")).alias("members")).filter("size > 1")
+    once = sizes.groupBy("size", "members").agg(F.min(F.struct("tree", "node")).alias("first")).select("first.node", "size")
     return members.join(_small(once), "node")
 
 
@@ -179,41 +182,41 @@ def _compare(blocks: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             before, group = group, np.where(linked, group, sig.max()).min(axis=1)
         return pa.table({"a": sig[group != sig], "b": group[group != sig]})
 
-    rows = blocks.join(texts.select("sig", "text"), "sig").select("node", "i", "j", "sig", "text")
+    rows = texts.select("sig", "text").join(_small(blocks), "sig").select("node", "i", "j", "sig", "text")
     return rows.groupBy("node", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def _branches(nodes: DataFrame, texts: DataFrame, groups: DataFrame, second: float) -> DataFrame | None:
+def _branches(nodes: DataFrame, texts: DataFrame, groups: DataFrame, second: float, enough: int) -> DataFrame | None:
     """Blocks (node, i, j, sig) for the pairs of large ``nodes`` that may still lack a link; None if there are none.
 
     A node selects one token, and another one with probability ``second``.
     """
     groups = groups.select(F.col("node").alias("sig"), F.col("component").alias("found"))
-    members = nodes.select("node", "sig").join(groups, "sig", "left").withColumn("group", F.coalesce("found", "sig")).drop("found")
+    members = nodes.select("tree", "node", "sig").join(groups, "sig", "left").select("tree", "node", "sig", F.coalesce("found", "sig").alias("group"))
     found = []
     for level in range(1, DEPTH + 1):
-        if level > 1:
-            chosen = F.array(_token("first"), F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < 1000 * second, _token("second")))
-            split = members.join(texts.select("sig", "tokens"), "sig").select("node", "sig", "group", F.explode(chosen).alias("token"))
-            members = split.filter("token is not null").select(F.xxhash64("node", "token").alias("node"), "sig", "group").distinct()
-        kept = members.groupBy("node").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most"),
-                                           F.bit_xor(F.xxhash64("sig")).alias("members")).filter("least <> most")
-        kept = kept.groupBy("size", "members").agg(F.min("node").alias("node"))
-        members = cut_lineage(members.join(_small(kept), "node"), "branches")
+        counts = members.groupBy("tree", "node", "group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("sig")).alias("members"))
+        kept = counts.groupBy("tree", "node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("top"), F.bit_xor("members").alias("members"))
+        once = kept.filter("size > top.n").groupBy("size", "members").agg(F.min(F.struct("tree", "node", "top")).alias("first")).select(
+            "first.node", "size", F.col("first.top.n").alias("most"), F.col("first.top.group").alias("largest"))
+        members = cut_lineage(members.join(_small(once), "node"), "branches")
+        large = members.filter(F.col("size") > BLOCK)
         if level > 1:
             found.append(members.filter(F.col("size") <= BLOCK).select("node", _zero().alias("i"), _zero().alias("j"), "sig"))
-        members = members.filter(F.col("size") > BLOCK)
-        if members.isEmpty():
+        dense = F.lit(level == DEPTH) | (F.col("most") * 4 > F.col("size"))
+        found.append(_against_all(large.filter(dense & (F.col("tree") < enough) if level == 1 < DEPTH else dense)))
+        sparse = large.filter(~dense)
+        if sparse.isEmpty():
             break
-        if level == DEPTH:
-            found.append(_against_all(members))
-        members = members.drop("size", "members")
-    if not found:
-        return None
+        chosen = F.array(_token("first"), F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < 1000 * second, _token("second")))
+        members = (texts.select("sig", "tokens").join(_small(sparse.select("tree", "node", "sig", "group")), "sig")
+                   .select("tree", "node", "sig", "group", F.explode(chosen).alias("token")).filter("token is not null")
+                   .select("tree", F.xxhash64("node", "token").alias("node"), "sig", "group").distinct())
     rest = found[0]
     for part in found[1:]:
         rest = rest.unionByName(part)
-    return rest
+    rest = cut_lineage(rest, "blocks")
+    return None if rest.isEmpty() else rest
 
 
 def _token(name: str) -> Column:
@@ -224,14 +227,10 @@ def _token(name: str) -> Column:
 
 def _against_all(members: DataFrame) -> DataFrame:
     """Blocks in which every member outside a node's largest group meets all members."""
-    counts = members.groupBy("node", "size", "group").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("node", "size").agg(F.max(F.struct("n", "group")).alias("top")).select(
-        "node", F.col("top.group").alias("largest"), F.ceil((F.col("size") - F.col("top.n")) / BLOCK).alias("askers"),
-        F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    placed = members.join(_small(largest), "node")
-    asking = placed.filter(F.col("group") != F.col("largest")).select(
-        "node", F.pmod(F.xxhash64("sig"), "askers").alias("i"), F.explode(F.sequence(_zero(), F.col("blocks") - 1)).alias("j"), "sig")
-    held = placed.select("node", F.explode(F.sequence(_zero(), F.col("askers") - 1)).alias("i"), F.pmod(F.xxhash64("sig"), "blocks").alias("j"), "sig")
+    askers, blocks = F.ceil((F.col("size") - F.col("most")) / BLOCK), F.ceil(F.col("size") / BLOCK)
+    asking = members.filter(F.col("group") != F.col("largest")).select(
+        "node", F.pmod(F.xxhash64("sig"), askers).alias("i"), F.explode(F.sequence(_zero(), blocks - 1)).alias("j"), "sig")
+    held = members.select("node", F.explode(F.sequence(_zero(), askers - 1)).alias("i"), F.pmod(F.xxhash64("sig"), blocks).alias("j"), "sig")
     return asking.unionByName(held).distinct()
 
 
