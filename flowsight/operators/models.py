@@ -1,16 +1,18 @@
-"""MLlib classifiers with a model store.
+"""Trained classifiers with a model store: MLlib families and nearest neighbours.
 
 A stored model is a folder ``<root>/<task>/<family>/`` holding the fitted
-``PipelineModel`` and a one-row metadata table with the ordered feature list
-and class names.  Features are bound by name: scoring derives indicators from
+``PipelineModel``, or the table of neighbours, and a one-row metadata table with
+the ordered feature list and class names.  Features are bound by name: scoring derives indicators from
 the raw columns when needed and ignores the input's column order.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest,
@@ -21,10 +23,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions.columns import resolve_feature
+from flowsight.operators.neighbors import nearest_neighbours
+from flowsight.operators.trees import TreeModel
+
+#: Boosted log-odds are twice the weighted sum of the trees.
+LOG_ODDS = 2.0
+
+
+class Scorer:
+    """Scoring shared by all trained models, which give class probabilities as ``_p``."""
+
+    classes: list[str]
+
+    def probabilities(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        raise NotImplementedError
+
+    def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` plus predictions (index of the largest probability, lowest on
+        ties) and the probability of that class (binary: of class 1)."""
+        p = self.probabilities(df, keep)
+        pred = (F.array_position(F.col("_p"), F.array_max(F.col("_p"))) - 1).cast("double")
+        prob = F.col("_p")[1] if len(self.classes) == 2 else F.array_max(F.col("_p"))
+        return p.select(*keep, pred.alias("predictions"), prob.alias("probability"))
+
+
+def _write_meta(path: str, meta: dict) -> None:
+    SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(f"{path}/meta")
 
 
 @dataclass
-class StoredModel:
+class StoredModel(Scorer):
     task: str
     family: str
     features: list[str]
@@ -52,13 +80,48 @@ class StoredModel:
             probs = vector_to_array("probability")
         return out.select(*keep, probs.alias("_p"))
 
-    def score(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """``keep`` plus predictions (index of the largest probability, lowest on
-        ties) and the probability of that class (binary: of class 1)."""
-        p = self.probabilities(df, keep)
-        pred = (F.array_position(F.col("_p"), F.array_max(F.col("_p"))) - 1).cast("double")
-        prob = F.col("_p")[1] if len(self.classes) == 2 else F.array_max(F.col("_p"))
-        return p.select(*keep, pred.alias("predictions"), prob.alias("probability"))
+    def margins(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` columns plus ``_m``: the log-odds of every class of a boosted model."""
+        return self.pipeline.transform(self._inputs(df, keep)).select(
+            *keep, F.transform(vector_to_array("rawPrediction"), lambda m: m * LOG_ODDS).alias("_m"))
+
+    def network(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The fitted perceptron as a function from feature rows to class probabilities."""
+        scaler, net = self.pipeline.stages[-2:]
+        sizes, weights, layers = [len(self.features), *net.getLayers()[1:]], net.weights.toArray(), []
+        for n, m in zip(sizes[:-1], sizes[1:], strict=True):
+            layers.append((weights[: n * m].reshape(n, m), weights[n * m: n * m + m]))
+            weights = weights[n * m + m:]
+        mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
+        factor = np.where(deviation > 0, 1 / np.where(deviation > 0, deviation, 1), 0)
+
+        def predict(rows: np.ndarray) -> np.ndarray:
+            rows = (rows - mean) * factor
+            for matrix, bias in layers[:-1]:
+                rows = 1 / (1 + np.exp(-np.clip(rows @ matrix + bias, -700, 700)))
+            rows = rows @ layers[-1][0] + layers[-1][1]
+            rows = np.exp(rows - rows.max(axis=1, keepdims=True))
+            return rows / rows.sum(axis=1, keepdims=True)
+        return predict
+
+    def boosted_trees(self, spark: SparkSession, root: str) -> TreeModel:
+        """The stored trees of a boosted model; their mean is the log-odds of every class."""
+        path, n = f"{root.rstrip('/')}/{self.task}/{self.family}/pipeline/stages", len(self.classes)
+        models = [(f"{path}/*/model_{c}/data", c, m.treeWeights) for c, m in enumerate(self.pipeline.stages[-1].models)] \
+            if self.one_vs_rest else [(f"{path}/*/data", 1, self.pipeline.stages[-1].treeWeights)]
+        trees, rows = sum(len(w) for _, _, w in models), []
+        for data, c, weights in models:
+            for t in spark.read.parquet(data).select("treeID", "nodeData.*").collect():
+                leaf, value = t.leftChild < 0, [0.0] * n
+                value[c] = LOG_ODDS * weights[t.treeID] * t.prediction * trees
+                if not self.one_vs_rest:
+                    value[0] = -value[1]
+                rows.append({"tree_id": c * trees + t.treeID, "node_id": t.id, "feature": None if leaf else self.features[t.split.featureIndex],
+                             "threshold": None if leaf else t.split.leftCategoriesOrThreshold[0], "left_child": None if leaf else t.leftChild,
+                             "right_child": None if leaf else t.rightChild, "cover": t.rawCount, "leaf_value": value if leaf else None})
+        model = TreeModel.from_rows(self.task, self.family, rows)
+        model.features = list(self.features)
+        return model
 
     # ---- store -------------------------------------------------------------------
 
@@ -67,11 +130,8 @@ class StoredModel:
         and the save fails rather than replacing it."""
         path = f"{root.rstrip('/')}/{self.task}/{self.family}"
         self.pipeline.write().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
-        meta = json.dumps({"task": self.task, "family": self.family, "features": self.features,
-                           "classes": self.classes, "one_vs_rest": self.one_vs_rest,
-                           "raw_scale": self.raw_scale})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.json(f"{path}/meta")
+        _write_meta(path, {"task": self.task, "family": self.family, "features": self.features, "classes": self.classes,
+                           "one_vs_rest": self.one_vs_rest, "raw_scale": self.raw_scale})
         return path
 
     @staticmethod
@@ -82,6 +142,50 @@ class StoredModel:
                            PipelineModel.load(f"{path}/pipeline"), meta["one_vs_rest"], meta["raw_scale"])
 
 
+@dataclass
+class NeighbourModel(Scorer):
+    """The vote of the ``k`` nearest training rows, by unscaled Euclidean distance.
+
+    ``rows`` holds the training rows: ``_id``, class index ``_y`` and the features ``_f0``,
+    ``_f1`` and so on.
+    """
+
+    task: str
+    features: list[str]
+    classes: list[str]
+    rows: DataFrame
+    k: int = 5
+    family: str = "KNN"
+
+    def probabilities(self, df: DataFrame, keep: list[str]) -> DataFrame:
+        """``keep`` columns plus ``_p``, each class's share of the neighbours.
+
+        Rows with equal features are searched once.
+        """
+        columns = [f"_f{i}" for i in range(len(self.features))]
+        asked = df.select(*[F.col(f"`{c}`") for c in keep],
+                          *[resolve_feature(df, f).cast("double").alias(c) for f, c in zip(self.features, columns, strict=True)]).withColumn("_q", F.xxhash64(*columns))
+        near = nearest_neighbours(asked.select("_q", *columns).distinct(), self.rows, columns, self.k, ["_q"], ["_id", "_y"], ref_id="_id")
+        shares = near.groupBy("_q").agg(F.array(*[F.count_if(F.col("nb__y") == c) / F.count("*") for c in range(len(self.classes))]).alias("_p"))
+        return asked.join(shares, "_q").select(*[F.col(f"`{c}`") for c in keep], "_p")
+
+    def save(self, root: str) -> str:
+        """Store under ``<root>/<task>/KNN``; fails if a model is there."""
+        path = f"{root.rstrip('/')}/{self.task}/{self.family}"
+        self.rows.write.parquet(f"{path}/rows")
+        _write_meta(path, {"task": self.task, "family": self.family, "features": self.features, "classes": self.classes, "k": self.k})
+        return path
+
+
+def load_model(spark: SparkSession, root: str, task: str, family: str) -> StoredModel | NeighbourModel:
+    """A model of any family from the store."""
+    if family != "KNN":
+        return StoredModel.load(spark, root, task, family)
+    path = f"{root.rstrip('/')}/{task}/{family}"
+    meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+    return NeighbourModel(task, meta["features"], meta["classes"], spark.read.parquet(f"{path}/rows"), meta["k"])
+
+
 def _estimator(family: str, n_classes: int, n_features: int, rows: int, params: dict):
     if family == "DT":
         return DecisionTreeClassifier(impurity=params.get("impurity", "gini"),
@@ -102,10 +206,12 @@ def _estimator(family: str, n_classes: int, n_features: int, rows: int, params:
     if family == "LogR":
         # L1 with C = 1 on the summed loss equals regParam = 1 / (C n) on the mean loss
         c = params.get("C", 1.0)
+        scheme = params.get("scheme", "one-vs-rest")
         lr = LogisticRegression(elasticNetParam=1.0 if params.get("penalty", "l1") == "l1" else 0.0,
                                 regParam=1.0 / (c * max(rows, 1)), standardization=False,
-                                maxIter=params.get("max_iter", 100))
-        if n_classes == 2:
+                                maxIter=params.get("max_iter", 100),
+                                family="multinomial" if scheme == "multinomial" else "auto")
+        if n_classes == 2 or scheme == "multinomial":
             return lr, False, 1.0
         return OneVsRest(classifier=lr, parallelism=params.get("parallelism", 4)), True, 1.0
     if family == "MLP":
@@ -117,8 +223,12 @@ def _estimator(family: str, n_classes: int, n_features: int, rows: int, params:
 
 
 def train(df: DataFrame, features: list[str], label: str, task: str, family: str,
-          classes: list[str], **params) -> StoredModel:
-    """Fit one family on ``df`` (label: class index 0..K-1) and return the stored form."""
+          classes: list[str], **params) -> StoredModel | NeighbourModel:
+    """Fit one family on ``df`` (label: class index 0..K-1; KNN also reads ``id``) and return the stored form."""
+    if family == "KNN":
+        rows = df.select(F.col("id").alias("_id"), F.col(label).cast("int").alias("_y"),
+                         *[resolve_feature(df, f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)])
+        return NeighbourModel(task, list(features), list(classes), rows, params.get("k", 5))
     rows = df.count() if family == "LogR" else 0
     est, ovr, scale = _estimator(family, len(classes), len(features), rows, params)
     staged = df.select(F.col(label).cast("double").alias("label"),

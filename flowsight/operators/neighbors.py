@@ -1,11 +1,11 @@
 """Exact and approximate k-nearest-neighbour search by Euclidean distance.
 
-Exact search splits queries into Bq blocks and references into Br blocks.
-Every query block meets every reference block once in a ``cogroup`` keyed by
-the block pair, where NumPy computes the distances and keeps the k best per
-query; a ``row_number() <= k`` filter then merges the Br partial lists (Spark
-applies it as a window group limit before the shuffle).  Work is quadratic,
-as exact search must be, but spread over Bq x Br tasks of bounded size.
+References are cut into blocks of rows that lie close together, each with the box
+that bounds it.  A query first searches the block nearest to it; the distance of its
+k-th neighbour there rules out every block whose box is further away, and only the
+rest are searched too.  Blocks meet queries in ``cogroup`` tasks of bounded size,
+where NumPy computes the distances, and a ``row_number() <= k`` filter merges what
+they find.
 
 Approximate search keeps the same block kernel but pairs a query only with
 references from its own and the neighbouring ranges of a random projection,
@@ -15,6 +15,7 @@ over several projections.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,12 @@ from pyspark.sql import types as T
 
 from flowsight.functions.columns import resolve_feature
 from flowsight.operators.ranking import with_range_buckets
-from flowsight.session import ship_package
+from flowsight.session import cut_lineage, ship_package
+
+#: Queries whose distances are computed at once.
+QUERY_ROWS = 256
+#: Most blocks of references; their boxes are sent to every task.
+MAX_BLOCKS = 20_000
 
 
 def _topk_kernel(features: list[str], k: int, qkeys: list[str], rkeys: list[str],
@@ -34,20 +40,23 @@ def _topk_kernel(features: list[str], k: int, qkeys: list[str], rkeys: list[str]
     def kernel(_key, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(r) == 0:
             return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
+        r = r.sort_values("_rid", kind="stable")  # so that the first of equal distances has the smallest id
         qx = q[[f"_q{j}" for j in range(len(features))]].to_numpy(dtype=float)
         rx = r[[f"_r{j}" for j in range(len(features))]].to_numpy(dtype=float)
-        d = np.zeros((len(qx), len(rx)))
-        for j in range(len(features)):  # summed in feature order
-            diff = qx[:, j:j + 1] - rx[None, :, j]
-            d += diff * diff
-        if exclude:
-            d[q[f"_qx_{exclude}"].to_numpy()[:, None] == r[f"_rx_{exclude}"].to_numpy()[None, :]] = np.inf
-        rid = r["_rid"].to_numpy()
-        kk = min(k, len(rx))
-        order = np.lexsort((np.broadcast_to(rid, d.shape), d), axis=1)[:, :kk]
-        rows = np.repeat(np.arange(len(qx)), kk)
-        cols = order.reshape(-1)
-        dist = d[rows, cols]
+        kk, found = min(k, len(rx)), []
+        for start in range(0, len(qx), QUERY_ROWS):
+            d = np.zeros((len(qx[start: start + QUERY_ROWS]), len(rx)))
+            for j in range(len(features)):  # summed in feature order
+                diff = qx[start: start + QUERY_ROWS, j:j + 1] - rx[None, :, j]
+                d += diff * diff
+            if exclude:
+                d[q[f"_qx_{exclude}"].to_numpy()[start: start + QUERY_ROWS, None] == r[f"_rx_{exclude}"].to_numpy()[None, :]] = np.inf
+            rows = np.arange(len(d))
+            for _ in range(kk):
+                best = d.argmin(axis=1)
+                found.append((start + rows, best, d[rows, best]))
+                d[rows, best] = np.inf
+        rows, cols, dist = (np.concatenate(part) for part in zip(*found, strict=True))
         keep = np.isfinite(dist)
         out = {c: q[c].to_numpy()[rows][keep] for c in qkeys}
         for c in rkeys:
@@ -84,16 +93,6 @@ def nearest_neighbours(queries: DataFrame, reference: DataFrame, features: list[
                          *([F.col(exclude_equal).alias(f"_rx_{exclude_equal}")] if exclude_equal else []),
                          *([F.col(pair_key)] if pair_key else []),
                          *[resolve_feature(reference, f).cast("double").alias(f"_r{j}") for j, f in enumerate(features)])
-    if pair_key is None:
-        bq = _block_count(queries.count(), rows_per_block)
-        br = _block_count(reference.count(), rows_per_block)
-        q = (q.withColumn("_qb", F.pmod(F.xxhash64(*[F.col(c) for c in query_keys]), F.lit(bq)))
-             .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
-        r = (r.withColumn("_rb", F.pmod(F.xxhash64(F.col("_rid"), *[F.col(f"_r{j}") for j in range(len(features))]), F.lit(br)))
-             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-        group = same + ["_qb", "_rb"]
-    else:
-        group = same + [pair_key]
     # fresh attribute ids, so a table can be searched against itself
     q, r = q.toDF(*q.columns), r.toDF(*r.columns)
     qtypes = {f.name: f.dataType for f in q.schema.fields}
@@ -103,11 +102,97 @@ def nearest_neighbours(queries: DataFrame, reference: DataFrame, features: list[
         + [T.StructField(f"nb_{c}", rtypes[c]) for c in ref_keys]
         + [T.StructField("dist2", T.DoubleType())])
     kernel = _topk_kernel(features, k, query_keys, ref_keys, exclude_equal, out_schema)
-    partial = q.groupBy(*group).cogroup(r.groupBy(*group)).applyInPandas(kernel, out_schema)
+    if pair_key is None:
+        partial = _search_blocks(q, r, len(features), k, query_keys, same, rows_per_block, kernel, out_schema)
+    else:
+        partial = q.groupBy(*same, pair_key).cogroup(r.groupBy(*same, pair_key)).applyInPandas(kernel, out_schema)
     w = Window.partitionBy(*query_keys).orderBy("dist2", f"nb_{ref_id}" if ref_id in ref_keys else "dist2")
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _search_blocks(q: DataFrame, r: DataFrame, m: int, k: int, keys: list[str], same: list[str], rows_per_block: int,
+                   kernel, schema: T.StructType) -> DataFrame:
+    """The k nearest rows of each query in its nearest block, and in all others that may hold a nearer one."""
+    r = cut_lineage(_with_blocks(r, m, same, rows_per_block), "neighbour-blocks")
+    q = cut_lineage(q, "neighbour-queries")
+    boxes = r.groupBy(*same, "_rb").agg(
+        *[F.min(f"_r{j}").alias(f"_lo{j}") for j in range(m)], *[F.max(f"_r{j}").alias(f"_hi{j}") for j in range(m)]).toPandas()
+    first = _search(cut_lineage(_visits(q, boxes, m, same), "neighbour-visits"), r, keys, same, rows_per_block, kernel, schema)
+    if len(boxes) <= 1:
+        return first
+    first = cut_lineage(first, "neighbours")
+    reach = first.groupBy(*keys).agg(F.when(F.count("*") >= k, F.max("dist2")).alias("_reach"))
+    asked = q.join(reach, keys, "left").withColumn("_reach", F.coalesce("_reach", F.lit(float("inf"))))
+    visits = cut_lineage(_visits(asked, boxes, m, same), "neighbour-visits")
+    return first.unionByName(_search(visits, r, keys, same, rows_per_block, kernel, schema))
+
+
+def _with_blocks(r: DataFrame, m: int, same: list[str], rows_per_block: int) -> DataFrame:
+    """Add ``_rb``, a block of rows that are close in the two features that vary most.
+
+    A cell with many rows is split further.  Blocks grow where there would be more than
+    ``MAX_BLOCKS``, so the table of their boxes has a bounded size.
+    """
+    n = r.count()
+    size = max(rows_per_block, math.ceil(n / MAX_BLOCKS))
+    spread = r.agg(*[F.var_pop(f"_r{j}") for j in range(m)]).first()
+    widest = [j for j in sorted(range(m), key=lambda j: -(spread[j] or 0.0))[:2] if spread[j]]
+    sides = math.ceil(_block_count(n, size) ** (1 / max(1, len(widest))))
+    if sides == 1 or not widest:
+        return r.withColumn("_rb", F.lit(0).cast("long"))
+    cuts = r.agg(*[F.percentile_approx(f"_r{j}", [i / sides for i in range(1, sides)], 10000) for j in widest]).first()
+    cell = F.lit(0).cast("long")
+    for j, own in zip(widest, cuts, strict=True):
+        # the number of cuts below the value
+        cell = cell * sides + F.size(F.expr(f"filter(array({', '.join(f'{c!r}D' for c in own)}), c -> c < _r{j})"))
+    placed = r.withColumn("_cell", cell)
+    parts = placed.groupBy(*same, "_cell").agg(F.ceil(F.count("*") / size).alias("_parts"))
+    return (placed.join(F.broadcast(parts), [*same, "_cell"])
+            .withColumn("_rb", F.col("_cell") * (1 << 32) + F.pmod(F.xxhash64("_rid", *[f"_r{j}" for j in range(m)]), "_parts"))
+            .drop("_cell", "_parts"))
+
+
+def _visits(q: DataFrame, boxes: pd.DataFrame, m: int, same: list[str]) -> DataFrame:
+    """Queries with the blocks ``_rb`` that they search: the nearest one, or with ``_reach`` all others within it."""
+    low, high = (boxes[[f"_{side}{j}" for j in range(m)]].to_numpy(float) for side in ("lo", "hi"))
+    blocks, later = boxes["_rb"].to_numpy(), "_reach" in q.columns
+    schema = T.StructType([*[f for f in q.schema if f.name != "_reach"], T.StructField("_rb", T.LongType())])
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERY_ROWS):
+                part = batch.iloc[start: start + QUERY_ROWS]
+                away = np.zeros((len(part), len(blocks)))
+                for j in range(m):
+                    x = part[f"_q{j}"].to_numpy(float)[:, None]
+                    away += np.maximum(np.maximum(low[:, j] - x, x - high[:, j]), 0) ** 2
+                for c in same:
+                    away[part[c].to_numpy()[:, None] != boxes[c].to_numpy()[None, :]] = np.nan
+                known = np.flatnonzero(~np.isnan(away).all(axis=1)) if len(blocks) else np.zeros(0, int)
+                nearest = np.nanargmin(away[known], axis=1) if len(known) else known
+                if later:
+                    # a little further than the k-th neighbour, as the sums are rounded
+                    within = away <= part["_reach"].to_numpy(float)[:, None] * (1 + 1e-9)
+                    within[known, nearest] = False
+                    rows, columns = np.nonzero(within)
+                else:
+                    rows, columns = known, nearest
+                yield part.iloc[rows].drop(columns=["_reach"] if later else []).assign(_rb=blocks[columns])
+
+    return q.mapInPandas(choose, schema)
+
+
+def _search(visits: DataFrame, r: DataFrame, keys: list[str], same: list[str], rows_per_block: int, kernel, schema: T.StructType) -> DataFrame:
+    """What queries find in the blocks they visit; a block with many visitors serves them in several tasks."""
+    tasks = F.broadcast(visits.groupBy(*same, "_rb").agg(F.ceil(F.count("*") / rows_per_block).alias("_tasks")))  # a row for each block
+    group = [*same, "_rb", "_task"]
+    asked = visits.join(tasks, [*same, "_rb"]).withColumn("_task", F.pmod(F.xxhash64(*keys), "_tasks"))
+    held = r.join(tasks, [*same, "_rb"]).withColumn("_task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tasks") - 1)))
+    # fresh attribute ids, as both sides hold the table of tasks
+    asked, held = asked.drop("_tasks").toDF(*[c for c in asked.columns if c != "_tasks"]), held.drop("_tasks").toDF(*[c for c in held.columns if c != "_tasks"])
+    return asked.groupBy(*group).cogroup(held.groupBy(*group)).applyInPandas(kernel, schema)
+
+
 def approximate_neighbours(queries: DataFrame, reference: DataFrame, features: list[str], k: int,
                            query_keys: list[str], ref_keys: list[str], ref_id: str = "id",
                            tables: int = 3, rows_per_bucket: int = 2048, seed: int = 11) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.operators.linear import LinearModel, feature_means, load_linear_model
-from flowsight.operators.models import StoredModel
+from flowsight.operators.models import NeighbourModel, StoredModel, load_model
 from flowsight.operators.prepare import clean_flows, trimmed_attack
 from flowsight.operators.trees import TreeModel, load_tree_model
 from flowsight.schema import ATTACK_NAMES
@@ -45,11 +45,11 @@ def linear_model(spark: SparkSession, folder: str, task: str) -> LinearModel:
 
 
 def served_model(spark: SparkSession, folder: str, task: str, family: str,
-                 models: str | None = None) -> TreeModel | LinearModel | StoredModel:
+                 models: str | None = None) -> TreeModel | LinearModel | StoredModel | NeighbourModel:
     """A model to score flows with: a trained one from the store ``models``, or else
     the one that the tables of ``folder`` hold."""
     if models is not None:
-        return StoredModel.load(spark, models, task, family)
+        return load_model(spark, models, task, family)
     return linear_model(spark, folder, task) if family == "LogR" else tree_model(spark, folder, task, family)
 
 

@@ -15,18 +15,22 @@ from flowsight.session import work_path
 
 BINARY_CLASSES = ["0", "1"]
 
-# Model settings of each family per task, as chosen by the model study.
+# Model settings of each family per task.  Boosted trees stay shallow: each further level
+# doubles the time of every round.
 PRESETS = {
     ("binary", "DT"): {"max_depth": 25},
     ("binary", "RF"): {"trees": 50, "impurity": "entropy"},
     ("binary", "XGB"): {"rounds": 15, "step": 0.1, "max_depth": 6},
     ("binary", "LogR"): {"penalty": "l1", "C": 1.0},
     ("binary", "MLP"): {"hidden": (50, 50)},
+    ("binary", "KNN"): {"k": 5},
     ("multiclass", "DT"): {"max_depth": 20},
     ("multiclass", "RF"): {"trees": 100, "impurity": "gini"},
     ("multiclass", "XGB"): {"rounds": 30, "step": 0.1, "max_depth": 5},
     ("multiclass", "LogR"): {"penalty": "l1", "C": 1.0},
+    ("multiclass", "LogR_multinomial"): {"penalty": "l1", "C": 1.0, "scheme": "multinomial"},
     ("multiclass", "MLP"): {"hidden": (50, 50)},
+    ("multiclass", "KNN"): {"k": 5},
 }
 
 

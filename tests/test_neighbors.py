@@ -38,6 +38,25 @@ def test_blocked_search_equals_single_block(spark, small):
     assert normalise(one.select(*cols).collect()) == normalise(many.select(*cols).collect())
 
 
+def test_far_blocks_are_skipped(spark, monkeypatch):
+    """Queries at the edge of a line of points visit few of its blocks, and still find their neighbours."""
+    from flowsight.operators import neighbors
+    visited = []
+    search = neighbors._search
+
+    def counted(visits, *rest):
+        visited.append(visits.count())
+        return search(visits, *rest)
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    line = spark.range(4000).select("id", (F.col("id") * 1.0).alias("x"), F.lit(0.0).alias("y"))
+    queries = spark.range(50).select(F.col("id").alias("q"), (F.col("id") * 80 + 0.25).alias("x"), F.lit(1.0).alias("y"))
+    got = neighbors.nearest_neighbours(queries, line, ["x", "y"], 3, ["q"], ["id"], rows_per_block=100).collect()
+    assert {(r.q, r["rank"], r.nb_id) for r in got} == {
+        (q, i + 1, n) for q in range(50) for i, n in enumerate([q * 80, q * 80 + 1, q * 80 - 1 if q else 2])}
+    assert visited[0] == 50 and visited[1] < 50  # of about 40 blocks for each query
+
+
 def test_approximate_agrees_with_exact(spark, small):
     train, test = clean_table(spark, small, "train_flows"), clean_table(spark, small, "test_flows")
     exact = {r.id: r.predictions for r in N.knn_binary(train, test).collect()}

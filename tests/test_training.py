@@ -69,7 +69,7 @@ def test_linear_threshold_is_least_squares(spark, small):
 
 
 def test_explainer_background_laws(spark, small, tmp_path):
-    bg = ST.build_explainer_background(spark, small, out=str(tmp_path)).collect()
+    bg = ST.build_explainer_background(spark, small, root=str(tmp_path)).collect()
     matrix = clean_table(spark, small, "train_flows")
     n = matrix.count()
     assert 1 <= len(bg) <= max(1, n // 100)
