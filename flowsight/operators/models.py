@@ -48,7 +48,7 @@ class Scorer:
 
 
 def _write_meta(path: str, meta: dict) -> None:
-    SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(f"{path}/meta")
+    SparkSession.builder.getOrCreate().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.json(f"{path}/meta")
 
 
 @dataclass

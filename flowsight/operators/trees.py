@@ -3,8 +3,8 @@ Shapley attributions.
 
 A tree model arrives as a node table (one row per node: feature, threshold,
 children, cover, leaf class probabilities).  It is model-sized, so it is
-collected once and compiled into nested ``CASE`` expressions: scoring stays
-inside whole-stage code generation and needs no Python on the hot path.
+collected once and becomes constant arrays, through which rows walk level by level:
+scoring stays in the JVM, whatever the depth of the trees.
 
 Attributions follow the path-dependent tree explanation (Lundberg et al.,
 2020).  For one leaf with path features D, the value of a coalition S is the
@@ -17,7 +17,9 @@ summed over leaves; it is evaluated with NumPy over whole Arrow batches inside
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 from math import factorial
 
 import numpy as np
@@ -44,6 +46,19 @@ class Node:
         return self.feature is None and self.left is None and self.right is None
 
 
+def _literal(values: list, kind: str) -> Column:
+    """A constant array; as one string it reaches the JVM in a single call."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
+def _depth(tree: dict[int, Node]) -> int:
+    """Splits on the longest way from the root to a leaf."""
+    deepest, level = -1, [0]
+    while level:
+        deepest, level = deepest + 1, [c for n in level if not tree[n].is_leaf for c in (tree[n].left, tree[n].right)]
+    return deepest
+
+
 @dataclass
 class TreeModel:
     """One tree or an averaged ensemble of trees over named features."""
@@ -100,38 +115,43 @@ class TreeModel:
 
     # ---- scoring -----------------------------------------------------------------
 
-    def _tree_expr(self, tree: dict[int, Node], leaf_expr, columns: dict[str, Column] | None,
-                   node_id: int = 0) -> Column:
-        node = tree[node_id]
-        if node.is_leaf:
-            return leaf_expr(node)
-        col = (columns or {}).get(node.feature)
-        if col is None:
-            col = feature_column(node.feature)
-        return F.when(col <= F.lit(node.threshold),
-                      self._tree_expr(tree, leaf_expr, columns, node.left)).otherwise(
-            self._tree_expr(tree, leaf_expr, columns, node.right))
+    def _over_leaves(self, columns: dict[str, Column] | None, body: Callable[[Column], Column]) -> Column:
+        """``body`` of the array that holds, for each tree, the place of the leaf that a row reaches.
+
+        A tree is five arrays over its nodes.  A row walks down one level at a time, so the
+        expression is as small for a deep tree as for a flat one.
+        """
+        values = F.array(*[F.coalesce((columns or {}).get(f, feature_column(f)).cast("double"), F.lit(float("nan"))) for f in self.features])
+
+        def leaf(tree: dict[int, Node], x: Column) -> Column:
+            place = {n: i for i, n in enumerate(tree)}
+            nodes = list(tree.values())
+            asked = _literal([-1 if n.is_leaf else self.features.index(n.feature) for n in nodes], "int")
+            limit = _literal([0.0 if n.is_leaf else n.threshold for n in nodes], "double")
+            left, right = (_literal([0 if n.is_leaf else place[getattr(n, side)] for n in nodes], "int") for side in ("left", "right"))
+
+            def step(at: Column, _: Column) -> Column:
+                below = F.when(F.get(x, F.get(asked, at)) <= F.get(limit, at), F.get(left, at)).otherwise(F.get(right, at))
+                return F.when(F.get(asked, at) < 0, at).otherwise(below)
+
+            return F.aggregate(F.sequence(F.lit(0), F.lit(_depth(tree))), F.lit(place[0]), step)
+
+        # one-element arrays compute the features once for all trees, and the leaves once for all classes
+        leaves = F.element_at(F.transform(F.array(values), lambda x: F.array(*[leaf(t, x) for t in self.trees])), 1)
+        return F.element_at(F.transform(F.array(leaves), body), 1)
+
+    def _mean(self, class_index: int, leaves: Column) -> Column:
+        parts = [F.get(_literal([n.value[class_index] if n.is_leaf else 0.0 for n in t.values()], "double"), F.get(leaves, F.lit(i)))
+                 for i, t in enumerate(self.trees)]
+        return reduce(lambda a, b: a + b, parts) / F.lit(float(len(parts)))
 
     def probability_of(self, class_index: int, columns: dict[str, Column] | None = None) -> Column:
         """Mean over trees of the leaf probability of one class, as a double."""
-        parts = [self._tree_expr(t, lambda n: F.lit(float(n.value[class_index])), columns)
-                 for t in self.trees]
-        total = parts[0]
-        for p in parts[1:]:
-            total = total + p
-        return total / F.lit(float(len(self.trees))) if len(parts) > 1 else total
+        return self._over_leaves(columns, lambda leaves: self._mean(class_index, leaves))
 
     def probabilities(self, columns: dict[str, Column] | None = None) -> Column:
         """Array of class probabilities averaged over the trees."""
-        arrays = [self._tree_expr(t, lambda n: F.array(*[F.lit(float(v)) for v in n.value]), columns)
-                  for t in self.trees]
-        if len(arrays) == 1:
-            return arrays[0]
-        k = self.n_classes
-        summed = arrays[0]
-        for a in arrays[1:]:
-            summed = F.zip_with(summed, a, lambda x, y: x + y)
-        return F.transform(summed, lambda x: x / F.lit(float(len(arrays)))) if k else summed
+        return self._over_leaves(columns, lambda leaves: F.array(*[self._mean(c, leaves) for c in range(self.n_classes)]))
 
     @staticmethod
     def predicted(probabilities: Column) -> Column:

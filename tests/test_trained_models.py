@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsight.operators import background, coalitions
 from flowsight.operators.models import load_model, train
-from flowsight.operators.trees import tree_attributions
+from flowsight.operators.trees import TreeModel, tree_attributions
 
 FEATURES = ["dur", "rate", "sload", "dload"]
 
@@ -103,3 +103,27 @@ def test_background_sums_up_the_rows(spark, points, monkeypatch, chunk):
     table, centres = (np.array([[r[f] for f in FEATURES] for r in x]) for x in (rows, got))
     assert ((table[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum() < 0.6 * ((table - table.mean(axis=0)) ** 2).sum()
     assert background.summarize_background(points.limit(0), FEATURES, 7).count() == 0
+
+
+def test_deep_trees_and_large_forests(spark):
+    """A made-up forest of 50 chains, 25 splits deep, gives what a walk in Python gives."""
+    rows, depth = [], 25
+    for t in range(50):
+        for i in range(depth):
+            rows.append({"tree_id": t, "node_id": 2 * i, "feature": FEATURES[(i + t) % 4], "threshold": (i * 7 + t) % 11 / 10, "cover": 1.0,
+                         "left_child": 2 * i + 1, "right_child": 2 * i + 2, "leaf_value": None})
+            rows.append({"tree_id": t, "node_id": 2 * i + 1, "feature": None, "threshold": None, "cover": 1.0, "left_child": None, "right_child": None,
+                         "leaf_value": [i / depth, 1 - i / depth]})
+        rows.append({**rows[-1], "node_id": 2 * depth, "leaf_value": [1.0, 0.0]})
+    model = TreeModel.from_rows("binary", "RF", rows)
+    flows = spark.range(2000).select("id", *[((F.col("id") * (i + 3)) % 13 / 10).alias(f) for i, f in enumerate(FEATURES)])
+
+    def walk(tree, row):
+        node = tree[0]
+        while not node.is_leaf:
+            node = tree[node.left if row[node.feature] <= node.threshold else node.right]
+        return node.value[1]
+
+    for r in flows.withColumns({"both": model.probabilities(), "one": model.probability_of(1)}).collect():
+        want = sum(walk(t, r) for t in model.trees) / 50
+        assert r.both[1] == pytest.approx(want) == r.one and r.both[0] == pytest.approx(1 - want)
