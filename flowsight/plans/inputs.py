@@ -44,10 +44,27 @@ def linear_model(spark: SparkSession, folder: str, task: str) -> LinearModel:
     return load_linear_model(read_table(spark, folder, "linear_terms"), task)
 
 
+def record_serving(spark: SparkSession, root: str, task: str, contender: str) -> None:
+    """Let the ``retrained`` or the ``stored`` model of ``task`` serve from now on.  Earlier records stay."""
+    entry = spark.createDataFrame([(task, contender)], "task string, contender string").withColumn("since", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/serving")
+
+
+def promoted_model(spark: SparkSession, root: str, task: str) -> LinearModel | StoredModel | NeighbourModel:
+    """The model of ``task`` that the last record below ``root`` lets serve."""
+    last = spark.read.parquet(f"{root}/serving").where(F.col("task") == task).orderBy(F.desc("since")).first()
+    if last is None:
+        raise ValueError(f"no record of a serving model for task={task}")
+    return load_model(spark, root, task, "RF") if last.contender == "retrained" else load_linear_model(spark.read.parquet(f"{root}/stored"), task)
+
+
 def served_model(spark: SparkSession, folder: str, task: str, family: str,
                  models: str | None = None) -> TreeModel | LinearModel | StoredModel | NeighbourModel:
     """A model to score flows with: a trained one from the store ``models``, or else
-    the one that the tables of ``folder`` hold."""
+    the one that the tables of ``folder`` hold.  The family ``promoted`` names the one
+    that retraining lets serve."""
+    if models is not None and family == "promoted":
+        return promoted_model(spark, models, task)
     if models is not None:
         return load_model(spark, models, task, family)
     return linear_model(spark, folder, task) if family == "LogR" else tree_model(spark, folder, task, family)
