@@ -14,8 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of values of one marginal, and of cells.
-MOST_VALUES, MOST_CELLS = 10_000, 1_000_000
+from flowsight.session import cut_lineage
+
+#: Cells up to which they are raked in memory and sent to every executor; more stay in Spark tables.
+SMALL_CELLS = 100_000
 
 Targets = Mapping[str, Mapping[str, float] | float]
 
@@ -41,8 +43,39 @@ def rake(tokens: np.ndarray, places: list[np.ndarray], shares: list[np.ndarray],
     return take
 
 
+def rake_table(cells: DataFrame, targets: list[Mapping[str, float] | float], budget: float,
+               rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """:func:`rake` for any number of cells: ``cells`` (``_0``, ``_1``, ..., ``tokens``) with ``take``.
+
+    Each step sums the cells by one marginal and joins its factors back.
+    """
+    spark = cells.sparkSession
+    shares = []
+    for i, target in enumerate(targets):
+        if isinstance(target, Mapping):
+            asked = spark.createDataFrame([(v, float(s)) for v, s in target.items()], f"_{i} string, asked double")
+        else:
+            asked = cells.groupBy(f"_{i}").agg(F.sum("tokens").alias("_sum")).filter("_sum > 0").select(f"_{i}", F.pow("_sum", F.lit(target)).alias("asked"))
+        shares.append(cut_lineage(asked, "mixture-shares"))
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    take = cells.withColumn("take", F.col("tokens") * F.lit(budget / total))
+    for _ in range(rounds):
+        step = take.withColumn("_before", F.col("take"))
+        for i, asked in enumerate(shares):
+            held = step.groupBy(f"_{i}").agg(F.sum("take").alias("_held")).filter("_held > 0").join(asked, f"_{i}")
+            factors = cut_lineage(held.select(f"_{i}", "asked", "_held"), "mixture-factors")
+            asked_sum = factors.agg(F.sum("asked")).first()[0] or 1
+            factor = F.coalesce(F.col("asked") * F.lit(budget / asked_sum) / F.col("_held"), F.lit(0.0))
+            step = cut_lineage(step.join(factors, f"_{i}", "left").withColumn("take", F.least(F.col("take") * factor, "tokens")).drop("asked", "_held"), "mixture")
+        moved = step.agg(F.sum(F.abs(F.col("take") - F.col("_before")))).first()[0] or 0
+        take = step.drop("_before")
+        if moved <= tolerance * budget:
+            break
+    return take
+
+
 def keep_probabilities(docs: DataFrame, targets: Targets, share: float, text: str = "text",
-                       key: str = "doc_id", seed: int = 17) -> DataFrame:
+                       key: str = "doc_id", seed: int = 17, small_cells: int = SMALL_CELLS) -> DataFrame:
     """Add ``keep_probability`` and ``kept`` to every row of ``docs``.
 
     ``targets`` names the marginals: for each column, the share of tokens that each value
@@ -54,30 +87,36 @@ def keep_probabilities(docs: DataFrame, targets: Targets, share: float, text: st
     has no tokens; such rows are kept like others of their cell, and a cell without any
     tokens is dropped.  ``kept`` depends on ``key`` alone, so repeated rows stay or go
     together.  An empty table gives an empty result.  The cells are counted over all
-    rows; more than ``MOST_CELLS`` of them are an error, not cut.
+    rows, and may be as many as the rows; up to ``small_cells`` of them are raked in
+    memory, more in Spark tables, with the same result.
     """
     columns = list(targets)
     named = {f"_{i}": F.coalesce(F.col(c).cast("string"), F.lit("")) for i, c in enumerate(columns)}
     cells = docs.select(*[c.alias(n) for n, c in named.items()], F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).alias("words"))
-    counted = cells.groupBy(*named).agg(F.sum("words").alias("tokens")).limit(MOST_CELLS + 1).toPandas()
-    if len(counted) > MOST_CELLS:
-        raise ValueError(f"more than {MOST_CELLS} combinations of {', '.join(columns)}")
-    tokens = counted["tokens"].to_numpy(float)
+    counted = cut_lineage(cells.groupBy(*named).agg(F.sum("words").cast("double").alias("tokens")), "mixture-cells")
+    if counted.count() <= small_cells:
+        table = F.broadcast(_rake_in_memory(counted, [targets[c] for c in columns], share))
+    else:
+        taken = rake_table(counted, [targets[c] for c in columns], share * counted.agg(F.sum("tokens")).first()[0])
+        table = taken.select(*named, F.coalesce(F.try_divide("take", "tokens"), F.lit(0.0)).alias("keep_probability"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(2 ** 53)
+    return (docs.drop("keep_probability", "kept").withColumns(named).join(table, list(named), "left").drop(*named)
+            .withColumn("kept", draw < F.col("keep_probability")))
+
+
+def _rake_in_memory(cells: DataFrame, targets: list[Mapping[str, float] | float], share: float) -> DataFrame:
+    """The ``keep_probability`` of each of a few cells."""
+    counted = cells.toPandas()
+    names, tokens = [c for c in counted.columns if c != "tokens"], counted["tokens"].to_numpy(float)
     places, shares = [], []
-    for name, column in zip(named, columns, strict=True):
+    for name, target in zip(names, targets, strict=True):
         values, place = np.unique(counted[name].to_numpy(str), return_inverse=True)
-        if len(values) > MOST_VALUES:
-            raise ValueError(f"{column} has more than {MOST_VALUES} values")
         places.append(place)
-        shares.append(_target_shares(values, np.bincount(place, weights=tokens, minlength=len(values)), targets[column]))
+        shares.append(_target_shares(values, np.bincount(place, weights=tokens, minlength=len(values)), target))
     take = rake(tokens, places, shares, share * tokens.sum())
     counted["keep_probability"] = np.divide(take, tokens, out=np.zeros_like(take), where=tokens > 0)
-    table = docs.sparkSession.createDataFrame(
-        list(counted.drop(columns="tokens").itertuples(index=False, name=None)),
-        ", ".join([*[f"{n} string" for n in named], "keep_probability double"]))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) / float(2 ** 53)
-    return (docs.drop("keep_probability", "kept").withColumns(named).join(F.broadcast(table), list(named), "left").drop(*named)
-            .withColumn("kept", draw < F.col("keep_probability")))
+    return cells.sparkSession.createDataFrame(list(counted.drop(columns="tokens").itertuples(index=False, name=None)),
+                                              ", ".join([*[f"{n} string" for n in names], "keep_probability double"]))
 
 
 def _target_shares(values: np.ndarray, tokens: np.ndarray, target: Mapping[str, float] | float) -> np.ndarray:

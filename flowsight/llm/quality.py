@@ -86,14 +86,18 @@ def train_rules(labelled: DataFrame, text: str = "text", label: str = "label", k
     """Fit rules on rows with a ``label`` of 1 (good) or 0.
 
     At most ``most_rows`` rows are used, those whose ``key`` hashes lowest, so the
-    choice is stable.  Rows with a null label are left out.  A table without rows, or
+    choice is stable; rows that share a key are taken or left together.  The keys are
+    chosen before any text is read.  Rows with a null label are left out.  A table without rows, or
     with one class only, gives a model without rules that scores its share of 1s (1
     without rows).
     """
     prepare_workers(labelled.sparkSession)
-    chosen = (labelled.filter(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
-                                                              F.xxhash64(F.col(key)).alias("order"))
-              .orderBy("order").limit(most_rows))
+    order = F.xxhash64(F.col(key))
+    chosen = labelled.filter(F.col(label).isNotNull())
+    first_left_out = chosen.select(order.alias("order")).orderBy("order").offset(most_rows).first()
+    if first_left_out is not None:
+        chosen = chosen.filter(order < first_left_out.order)
+    chosen = chosen.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
     sample = cut_lineage(chosen.repartition(8).select("label", text_statistics("text").alias("statistics")), "quality-sample")
     good, rows = sample.agg(F.sum("label"), F.count("*")).first()
     if not rows or good in (0, rows):

@@ -99,16 +99,16 @@ def highest_entropy(word: Column, window: int = WINDOW) -> Column:
     def count(char: Column, inside: Column) -> Column:
         return F.length(inside) - F.length(F.replace(inside, char, F.lit("")))
 
-    def slide(state: Column, i: Column) -> Column:
-        full = i > window
-        before = F.substring(word, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+    def slide(state: Column, char: Column) -> Column:
+        # the state carries the window's characters, so a step costs the same anywhere in the string
+        before = state["inside"]
+        full = F.length(before) == window
         kept = F.when(full, F.substring(before, 2, window)).otherwise(before)
         leaving = F.when(full, let(count(F.substring(before, 1, 1), before), lambda c: weight(c - 1) - weight(c))).otherwise(0.0)
-        entering = let(count(F.substring(word, i, F.lit(1)), kept), lambda c: weight(c + 1) - weight(c))
-        total = state["total"] + leaving + entering
-        return let(total, lambda t: F.struct(t.alias("total"), F.when(i >= window, F.least(state["least"], t)).otherwise(
-            state["least"]).alias("least")))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(window * math.log2(window)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, slide,
-                       lambda s: F.lit(math.log2(window)) - s["least"] / window)
+        entering = let(count(char, kept), lambda c: weight(c + 1) - weight(c))
+        return let(F.struct((state["total"] + leaving + entering).alias("total"), F.concat(kept, char).alias("inside")), lambda s: F.struct(
+            s["total"].alias("total"), F.when(F.length(s["inside"]) == window, F.least(state["least"], s["total"])).otherwise(state["least"]).alias("least"),
+            s["inside"].alias("inside")))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(window * math.log2(window)).alias("least"), F.lit("").alias("inside"))
+    return F.aggregate(F.split(word, ""), start, slide, lambda s: F.lit(math.log2(window)) - s["least"] / window)
