@@ -51,8 +51,8 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     A text shorter than ``words`` words is one shingle.  A null, empty or blank
     text has no shingles and links with nothing.  Repeated rows share a
-    component.  A null key gets the component of its text, or null if it stands
-    alone.  Other columns are ignored.  An empty table gives an empty result.
+    component.  Rows with a null key link like others; a component of such rows
+    alone has a null ``component_id``.  Other columns are ignored.  An empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -130,7 +130,8 @@ def _with_partners(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _with_sets(docs: DataFrame, active: DataFrame, words: int) -> DataFrame:
     """Every document's set size and a hash of its set; the set itself where it may have a partner."""
-    joined = docs.join(_small(active.withColumn("active", F.lit(True))), "id", "left")
+    found = _small(active.select(F.col("id").alias("found"), F.lit(True).alias("active")))
+    joined = docs.join(found, F.col("id").eqNullSafe(F.col("found")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

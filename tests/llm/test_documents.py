@@ -63,6 +63,15 @@ def test_jaccard_components_of_repeated_null_and_no_rows(spark):
     assert similarity_join.jaccard_components(frame.limit(0)).count() == 0
 
 
+def test_jaccard_components_link_near_copies_without_a_key(spark):
+    words = _text(60).split(" ")
+    chain = [" ".join(words[i:] + [f"new{k}" for k in range(i)]) for i in (0, 5, 10)]  # the ends link only through the middle
+    rows = [(7, chain[0]), (None, chain[1]), (3, chain[2]), (None, _text(60)), (9, _text(60))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or -1, r.component_id or -1) for r in similarity_join.jaccard_components(frame).collect())
+    assert got == [(-1, -1), (-1, 3), (3, 3), (7, 3), (9, 9)]
+
+
 @pytest.mark.parametrize("keep", ["first", "none"])
 def test_repeats_equal_brute_force(spark, keep):
     rows, length = _corpus(), 60
