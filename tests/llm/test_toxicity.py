@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -41,3 +43,39 @@ def test_joined_table_scores_like_a_broadcast_one(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "BROADCAST_ENTRIES", 0)
     monkeypatch.setattr(toxicity, "GROUP_ROWS", 30)
     assert len(sent) == len(rows) and scores() == sent
+
+
+def test_models_equal_a_plain_kneser_ney_model(spark):
+    rng = random.Random(8)
+    texts = [("".join(rng.choices("abcd ", weights=weights, k=60)), kind) for kind, weights in
+             (("toxic", (5, 1, 2, 1, 2)), ("ordinary", (1, 4, 1, 3, 2)), (None, (1, 1, 1, 1, 1))) for _ in range(8)]
+    runs = {kind: Counter(t[i:i + 5] for t, k in texts if k == kind for i in range(56)) for kind in ("toxic", "ordinary", None)}
+    words = {kind: Counter(w for t, k in texts if k == kind for w in t.split()) for kind in runs}
+    ids: dict[str, int] = {}
+
+    def code(part: str) -> int:
+        return ids.setdefault(part, len(ids) + 1)
+
+    every_run, every_word = (set().union(*counts.values()) for counts in (runs, words))
+    rows = [(code(r), code(r[:4]), code(r[1:]), code(r[1:4]), runs["toxic"][r], runs["ordinary"][r]) for r in every_run]
+    rows += [(code("word " + w), 0, 0, 0, words["toxic"][w], words["ordinary"][w]) for w in every_word]
+    counts = spark.createDataFrame(rows, "code long, context long, suffix long, middle long, toxic long, ordinary long")
+    got = {r.code: r.ratio for r in toxicity.compare_models(counts).collect()}
+
+    def likelihood(seen: Counter, entry: str, context: str, shared: float) -> float:
+        once, twice = (sum(n == times for n in seen.values()) for times in (1, 2))
+        discount = once / (once + 2 * twice)
+        after = [n for e, n in seen.items() if e.startswith(context) and n]
+        if not after:
+            return math.log(shared)
+        return math.log((max(seen[entry] - discount, 0) + discount * len(after) * shared) / sum(after))
+
+    want = {}
+    for r in every_run:
+        ends = Counter(e[1:] for e in every_run if e[1:4] == r[1:4])  # different characters before each ending
+        shared = (ends[r[1:]] - 0.5 + 0.5 * len(ends) / 0x110000) / sum(ends.values())
+        want[code(r)] = likelihood(runs["toxic"], r, r[:4], shared) - likelihood(runs["ordinary"], r, r[:4], shared)
+    for w in set(words["toxic"]) | set(words["ordinary"]):
+        want[code("word " + w)] = likelihood(words["toxic"], w, "", 1 / len(every_word)) - likelihood(words["ordinary"], w, "", 1 / len(every_word))
+    assert set(got) <= set(want)
+    assert all(abs(got.get(c, 0) - max(-127, min(127, value * toxicity.STEPS))) <= 0.5 + 1e-9 for c, value in want.items())
