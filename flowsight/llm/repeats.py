@@ -1,11 +1,10 @@
 """Repeated passages: remove long byte strings that occur elsewhere in the corpus.
 
 The longest-previous-factor array of a text says, for every position, how long a
-string starting there already occurred earlier.  It comes from suffix order:
-suffixes with the same beginning are neighbours, and among them the smaller
-positions are the earlier matches.  To remove passages of ``length`` bytes or
-more, only the first ``length`` bytes of a suffix matter, so each suffix is
-ordered by a 64-bit name of that beginning (equal strings have equal names) and
+string starting there already occurred earlier.  To remove passages of ``length`` bytes
+or more, only one question about it matters: is the value at least ``length``?  So the
+array and the suffix order behind it are never built.  Suffixes are grouped, not sorted,
+by a 64-bit name of their first ``length`` bytes (equal strings have equal names), and
 the smallest position under a name is the earlier match of all the others.
 
 Naming every suffix of a corpus would shuffle many times its size, so names are given

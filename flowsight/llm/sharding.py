@@ -46,7 +46,8 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: Sequence[str], slo
 
     The table has ``slots`` short rows whatever the data, and is sent to every executor,
     so no row of ``df`` moves.  Rows with equal ``keys`` share a shard; null keys are
-    equal to one another.  An existing column named ``out`` is replaced.
+    equal to one another.  An existing column named ``out`` is replaced, so it can't be
+    one of ``keys``.  An empty table gives an empty result.
     """
     owner = [(slot, shards[shard]) for slot, shard in enumerate(fill_table(shards, slots))]
     table = df.sparkSession.createDataFrame(owner, "slot int, shard string")
