@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsight.llm import toxicity
@@ -79,3 +81,23 @@ def test_models_equal_a_plain_kneser_ney_model(spark):
         want[code("word " + w)] = likelihood(words["toxic"], w, "", 1 / len(every_word)) - likelihood(words["ordinary"], w, "", 1 / len(every_word))
     assert set(got) <= set(want)
     assert all(abs(got.get(c, 0) - max(-127, min(127, value * toxicity.STEPS))) <= 0.5 + 1e-9 for c, value in want.items())
+
+
+@pytest.mark.parametrize("n", [0, 1, 5000])
+def test_entries_are_found_by_their_leading_bits(n):
+    rng = np.random.default_rng(3)
+    codes = np.unique(np.concatenate([rng.integers(0, 2 ** 64 - 1, n, np.uint64), np.arange(n // 10, dtype=np.uint64)]))  # some share all leading bits
+    ratios = rng.integers(1, 127, len(codes)).astype(np.int8)
+    order = rng.permutation(len(codes))
+    entries = toxicity.Entries(pa.table({"code": codes[order].view(np.int64), "ratio": ratios[order]}))
+    other = np.setdiff1d(np.concatenate([codes + np.uint64(1), np.array([0, 2 ** 63, 2 ** 64 - 1], np.uint64)]), codes)
+    assert (entries.find(codes) == ratios).all() and not entries.find(other).any()
+
+
+def test_equal_codes_stand_side_by_side():
+    rng = np.random.default_rng(4)
+    codes = rng.integers(0, 2 ** 64 - 1, 300, np.uint64)[rng.integers(0, 300, 20_000)]
+    places = np.flatnonzero(rng.random(20_000) < 0.7)
+    grouped = toxicity._in_groups(codes, places)
+    assert (np.sort(grouped) == places).all()
+    assert (codes[grouped][1:] != codes[grouped][:-1]).sum() + 1 == len(np.unique(codes[places]))
