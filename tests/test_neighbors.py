@@ -57,6 +57,28 @@ def test_far_blocks_are_skipped(spark, monkeypatch):
     assert visited[0] == 50 and visited[1] < 50  # of about 40 blocks for each query
 
 
+def test_blocks_are_cut_along_all_features(spark, monkeypatch):
+    """Points far apart in four features are compared with few others, and still find their neighbours."""
+    from flowsight.operators import neighbors
+    compared = []
+    search = neighbors._search
+
+    def counted(visits, held, *rest):
+        sizes = held.groupBy("_rb").agg(F.count("*").alias("n"))
+        compared.append(visits.select("_rb").join(sizes, "_rb").agg(F.sum("n")).first()[0] or 0)
+        return search(visits, held, *rest)
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    rng = np.random.default_rng(6)
+    points = rng.integers(0, 4, (4000, 4)) * 100 + rng.random((4000, 4))
+    columns = ["a", "b", "c", "d"]
+    table = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double, d double")
+    got = neighbors.nearest_neighbours(table.where("id < 200"), table, columns, 2, ["id"], ["id"], rows_per_block=64).collect()
+    distance = ((points[:200, None] - points) ** 2).sum(axis=2)
+    assert {(r.id, r["rank"]): r.nb_id for r in got} == {(i, n + 1): j for i, row in enumerate(distance) for n, j in enumerate(row.argsort()[:2])}
+    assert sum(compared) < 200 * 64, compared
+
+
 def test_approximate_agrees_with_exact(spark, small):
     train, test = clean_table(spark, small, "train_flows"), clean_table(spark, small, "test_flows")
     exact = {r.id: r.predictions for r in N.knn_binary(train, test).collect()}
