@@ -67,6 +67,18 @@ def test_one_row_and_none(spark):
     assert manifest.build_manifest(empty, "source", "doc_id").count() == 0
 
 
+def test_unchanged_rows_are_folded_with_their_siblings(spark):
+    rows = [("a", i, _hash(str(i)), _hash("new", str(i)) if i == 7 else None) for i in range(40)]
+    frame = spark.createDataFrame(rows, "source string, doc_id long, leaf string, changed string")
+    got = manifest.build_manifest(frame, "source", "doc_id").select("doc_id", "folded_root").collect()
+    assert sorted(map(tuple, got)) == sorted((r[1], r[6]) for r in _expected(rows))
+    # a made-up sibling on the way to the root must show in rows that did not change
+    leaves = frame.selectExpr("source tree", "doc_id key", "leaf digest", "changed", "doc_id position", "40L size")
+    wrong = spark.createDataFrame([("a", 0, [("made up", "")])], "tree string, position long, path array<struct<left:string,right:string>>")
+    root = _expected(rows)[0][4]
+    assert all(r.folded_root not in (None, root) for r in manifest._prove(leaves, wrong).collect())
+
+
 def test_row_hash_tells_null_from_text(spark):
     row = spark.createDataFrame([(12, None, "-", "é")], "a long, b string, c string, d string").select(
         manifest.row_hash(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()
