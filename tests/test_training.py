@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsight.operators.models import StoredModel
+from flowsight.operators.models import StoredModel, train
 from flowsight.plans import study as ST
 from flowsight.plans import training as T
 from flowsight.plans.inputs import clean_attacks, clean_table
@@ -36,6 +36,13 @@ def test_binary_trainers(spark, small, tmp_path, family):
     assert back == {i: (r.predictions, r.probability) for i, r in out.items()}
 
 
+@pytest.mark.parametrize("family", ["DT", "RF"])
+def test_growing_trees_are_not_sent_with_every_step(spark, family):
+    rows = spark.range(40).selectExpr("double(id) x", "id % 2 y")
+    model = train(rows, ["x"], "y", "binary", family, ["0", "1"], trees=2)
+    assert model.pipeline.stages[-1].getCacheNodeIds()
+
+
 @pytest.mark.parametrize("family", ["DT", "RF", "MLP"])
 def test_multiclass_trainers(spark, small, tmp_path, family):
     root = str(tmp_path / "models")
