@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
 
+from flowsight.operators import correlation
 from flowsight.operators.correlation import kendall_tau
 from flowsight.plans import selection as SE
 from tests.compare import assert_same
@@ -46,6 +48,18 @@ def test_kendall_ties_and_constants(spark):
     assert got[("a", "r")] == pytest.approx(brute(a, [r[3] for r in rows]))
 
 
+def test_kendall_over_many_classes_of_values(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "CUT_ROWS", 40)
+    rng = np.random.default_rng(5)  # made-up columns: all different, few values, one frequent value
+    x = rng.normal(size=400)
+    table = np.stack([x, np.round(x + rng.normal(size=400)), np.where(rng.random(400) < 0.7, 0.0, x - rng.random(400))], axis=1)
+    df = spark.createDataFrame(table.tolist(), "a double, b double, c double")
+    signs = [np.sign(v[:, None] - v) for v in table.T]
+    for r in kendall_tau(df, [("a", "b"), ("c", "a"), ("b", "c")]).collect():
+        one, other = signs["abc".index(r.a)], signs["abc".index(r.b)]
+        assert r.tau == pytest.approx((one * other).sum() / np.sqrt((one ** 2).sum() * (other ** 2).sum()))
+
+
 def test_multiclass_selection_flags(spark, small):
     rows = SE.select_multiclass_features(spark, small).collect()
     assert len(rows) == 57
