@@ -4,9 +4,11 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowsight.operators import correlation
 from flowsight.operators.correlation import kendall_tau
+from flowsight.operators.ranking import with_range_buckets
 from flowsight.plans import selection as SE
 from tests.compare import assert_same
 
@@ -60,6 +62,18 @@ def test_kendall_over_many_classes_of_values(spark, monkeypatch):
         assert r.tau == pytest.approx((one * other).sum() / np.sqrt((one ** 2).sum() * (other ** 2).sum()))
 
 
+@pytest.mark.parametrize("buckets", [2, 3, 8, 50])
+def test_ranges_are_found_by_halving(spark, buckets):
+    df = spark.createDataFrame([(i % 2, float(i % 7) if i % 2 else i / 3) for i in range(200)] + [(0, None), (0, float("nan"))], "k int, x double")
+    placed = with_range_buckets(df, "x", ["k"], buckets)
+    assert "aggregate(" in placed._jdf.queryExecution().analyzed().toString()  # not one comparison for every cut
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = {r.k: r.cuts for r in df.groupBy("k").agg(F.percentile_approx("x", probs, 10000).alias("cuts")).collect()}
+    for r in placed.collect():
+        above = [c for c in cuts[r.k] if r.x is not None and (c < r.x or (r.x != r.x and c == c))]
+        assert r._bucket == len(above)
+
+
 def test_multiclass_selection_flags(spark, small):
     rows = SE.select_multiclass_features(spark, small).collect()
     assert len(rows) == 57
