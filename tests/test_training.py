@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowsight.operators.models import StoredModel, train
+from flowsight.operators.models import StoredModel, _estimator, train
 from flowsight.plans import study as ST
 from flowsight.plans import training as T
 from flowsight.plans.inputs import clean_attacks, clean_table
@@ -43,6 +43,12 @@ def test_growing_trees_are_not_sent_with_every_step(spark, family):
     assert model.pipeline.stages[-1].getCacheNodeIds()
 
 
+@pytest.mark.parametrize("family", ["XGB", "LogR"])
+def test_all_attack_types_are_fitted_at_once(spark, family):
+    estimator, one_vs_rest, _ = _estimator(family, 9, 7, 100, {})
+    assert one_vs_rest and estimator.getParallelism() >= 9
+
+
 @pytest.mark.parametrize("family", ["DT", "RF", "MLP"])
 def test_multiclass_trainers(spark, small, tmp_path, family):
     root = str(tmp_path / "models")
