@@ -57,6 +57,28 @@ def test_far_blocks_are_skipped(spark, monkeypatch):
     assert visited[0] == 50 and visited[1] < 50  # of about 40 blocks for each query
 
 
+def test_equal_points_are_searched_once(spark, monkeypatch):
+    """A point that most rows share is one query for each fold, and meets few of the rows equal to it."""
+    from flowsight.operators import neighbors
+    met = []
+    search = neighbors._search
+
+    def counted(visits, held, *rest):
+        met.append((visits.count(), held.count()))
+        return search(visits, held, *rest)
+
+    monkeypatch.setattr(neighbors, "_search", counted)
+    rows = spark.range(3000).select("id", (F.col("id") % 3).alias("fold"), F.when(F.col("id") < 2900, 7.0).otherwise(F.col("id") * 1.0).alias("x"))
+    got = neighbors.nearest_neighbours(rows, rows, ["x"], 2, ["id"], ["id"], exclude_equal="fold", rows_per_block=64).collect()
+    near = {}
+    for r in got:
+        near.setdefault(r.id, {})[r["rank"]] = r.nb_id
+    assert len(near) == 3000 and len(got) == 6000
+    assert all(near[i] == {1: (1, 0, 0)[i % 3], 2: (2, 2, 1)[i % 3]} for i in range(2900))
+    assert near[2950] == {1: 2949, 2: 2951}
+    assert all(visits <= 400 and held <= 104 for visits, held in met)
+
+
 def test_blocks_are_cut_along_all_features(spark, monkeypatch):
     """Points far apart in four features are compared with few others, and still find their neighbours."""
     from flowsight.operators import neighbors
