@@ -3,8 +3,10 @@ round trips and brute-force checks."""
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from flowsight.operators import models
 from flowsight.operators.models import StoredModel, _estimator, train
 from flowsight.plans import study as ST
 from flowsight.plans import training as T
@@ -43,6 +45,25 @@ def test_growing_trees_are_not_sent_with_every_step(spark, family):
     assert model.pipeline.stages[-1].getCacheNodeIds()
 
 
+def test_large_forests_are_fitted_and_scored_in_groups(spark, tmp_path, monkeypatch):
+    """No fit grows more than a few trees when there are many rows, and the stored groups score as one forest."""
+    rows = spark.range(300).selectExpr("id", "double(id % 50) x", "double(id % 7) z", "(int(id % 50 > 20) + int(id % 50 > 35) + int(hash(id) % 6 = 0)) % 3 y").localCheckpoint()
+    monkeypatch.setattr(models, "FOREST_ROWS", 900)
+    forest = train(rows, ["x", "z"], "y", "multiclass", "RF", ["a", "b", "c"], trees=8)
+    assert forest.groups == [3, 3, 2]
+    forest.save(str(tmp_path))
+    again = models.load_model(spark, str(tmp_path), "multiclass", "RF")
+    assert (again.groups, again.features, again.classes) == (forest.groups, forest.features, forest.classes)
+    groups = [PipelineModel.load(f"{again.path}/{i}") for i in range(3)]
+    trees = [t for g in groups for t in g.stages[-1].trees]
+    assert len(trees) == 8 and len({t.toDebugString.split("\n", 1)[1] for t in trees}) > 3
+    found = {r.id: list(r._p) for r in again.probabilities(rows, ["id"]).collect()}
+    parts = [{r.id: r.probability.toArray() for r in g.transform(rows.selectExpr("id", "x _f0", "z _f1")).collect()} for g in groups]
+    assert all(np.allclose(p, (3 * parts[0][i] + 3 * parts[1][i] + 2 * parts[2][i]) / 8) for i, p in found.items())
+    scored = again.score(rows, ["id", "y"]).collect()
+    assert len(scored) == 300 and sum(r.y == r.predictions for r in scored) > 225
+
+
 @pytest.mark.parametrize("family", ["XGB", "LogR"])
 def test_all_attack_types_are_fitted_at_once(spark, family):
     estimator, one_vs_rest, _ = _estimator(family, 9, 7, 100, {})
