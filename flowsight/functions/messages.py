Check the fields of flow messages without searching a map

Symptom: attack_episodes spent 1,272 CPU seconds per GB of input, nearly all of it in the stage that reads the messages.
Evidence: On sf0.1, checking payloads took about twice as long as decoding and scoring them. Each of the 43 checks searched a map of all fields, several times over, and every number was also turned into text to look for a NaN marker.
Fix: The parsed payload becomes a struct, so a check reads its field by position. Only fields that may hold valid text or NaN are read as text, and each different type is judged once per kind of field. All jobs that validate flow messages share this; their reasons stay the same.
Effect: at 1 GB of input CPU 866 -> 508 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 71 -> 38 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4238 -> 2084 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 118 -> 58 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 808 -> 500 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 66 -> 37 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,29 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def _field_code(kind: str, t: str) -> str:
-    """SQL for the reason code of one field: 0 valid, 1 missing, 2 null,
-    3 wrong type, 4 NaN, 5 unknown service; ``t`` is the field's type name."""
-    ok = {"integer": f"{t} = 'BIGINT'",
-          "float": f"{t} IN ('BIGINT', 'DOUBLE') OR startswith({t}, 'DECIMAL')",
-          "string": f"{t} IN ('STRING', 'NOSERVICE')"}[kind]
-    extra = {"float": f"WHEN {t} = 'NAN' THEN 4 ", "string": f"WHEN {t} = 'NOSERVICE' THEN 5 "}.get(kind, "")
-    return (f"CASE WHEN {t} IS NULL THEN 1 WHEN {t} = 'VOID' THEN 2 {extra}"
-            f"WHEN {ok} THEN 0 ELSE 3 END")
+def _type_name(field: Column, name: str, kind: str) -> Column:
+    """JSON type name of the variant ``field``; 'NAN' for a bare NaN, 'NOSERVICE' for an unknown service."""
+    found = F.schema_of_variant(field)
+    if kind == "integer":  # no text is valid
+        return found
+    text = F.try_variant_get(field, "$", "string")
+    special = F.when(text == _NAN_MARK, "NAN")
+    if name == "service":
+        special = special.when(text.isin("-", ""), "NOSERVICE")
+    return F.when(found == "STRING", special.otherwise("STRING")).otherwise(found)
+
+
+def _field_code(kind: str, t: Column) -> Column:
+    """Reason code of one field: 0 valid, 1 missing, 2 null, 3 wrong type, 4 NaN,
+    5 unknown service; ``t`` is the field's type name."""
+    code = F.when(t.isNull(), 1).when(t == "VOID", 2)
+    if kind == "integer":
+        code = code.when(t == "BIGINT", 0)
+    elif kind == "float":
+        code = code.when(t == "NAN", 4).when(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), 0)
+    else:
+        code = code.when(t == "NOSERVICE", 5).when(t == "STRING", 0)
+    return code.otherwise(3)
 
 
 def rejection_reason(value: Column) -> Column:
@@ -39,41 +53,33 @@ def rejection_reason(value: Column) -> Column:
     integers as whole numbers, floats as numbers and not NaN, strings as text,
     and a known service (neither '-' nor empty).  Extra fields are allowed.
 
-    The payload is parsed once into a map from field name to JSON type name
-    (where that fails, bare NaN numbers of float fields, which strict JSON
-    rejects, are rewritten to a marker string and typed 'NAN').  A one-element ``transform`` binds that map
-    to a lambda variable, so all 43 field checks read it without re-parsing.
-    Each field gets a reason code; the smallest non-zero code wins, which is
-    the order of the checks.
+    The payload is parsed once (where that fails, bare NaN numbers of float fields, which
+    strict JSON rejects, are rewritten to a marker string and typed 'NAN').  A one-element
+    ``transform`` binds its fields to a lambda variable, so that all checks read them
+    without parsing again.  Each field gets a reason code; the smallest non-zero code
+    wins, which is the order of the checks.
     """
     text = value.cast("string")
     floats = "|".join(n for n, k in FLOW_FIELDS if k == "float")
     # only a bare NaN right after the name of a float field; text values stay as they are
     marked = F.regexp_replace(text, rf'((?<!\\)"(?:{floats})"\s*:\s*)NaN(?=\s*[,}}])', f'$1"{_NAN_MARK}"')
-    types = F.transform_values(
-        F.try_variant_get(F.coalesce(F.try_parse_json(text), F.try_parse_json(marked)), "$", "map<string,variant>"),
-        lambda k, x: F.when(F.try_variant_get(x, "$", "string") == F.lit(_NAN_MARK), F.lit("NAN"))
-        .when((k == F.lit("service")) & F.try_variant_get(x, "$", "string").isin("-", ""), F.lit("NOSERVICE"))
-        .otherwise(F.schema_of_variant(x)))
-    fields = ", ".join(f"named_struct('n', '{n}', 'k', '{k}')" for n, k in FLOW_FIELDS)
-    kinds = {"integer", "float", "string"}
-    per_field = "CASE " + " ".join(
-        f"WHEN p.k = '{k}' THEN {_field_code(k, 'm[p.n]')}"
-        for k in sorted(kinds)) + " END"
-    code = F.expr(
-        f"element_at(transform(array(_types), m -> CASE WHEN m IS NULL THEN 0 ELSE coalesce("
-        f"array_min(filter(transform(array({fields}), p -> {per_field}), c -> c > 0)), -1) END), 1)")
-    reasons = F.array(*[F.lit(r) for r in REASONS])
-    return code, types, reasons
+    parsed = F.try_variant_get(F.coalesce(F.try_parse_json(text), F.try_parse_json(marked)), "$",
+                               f"struct<{', '.join(f'{n}: variant' for n, _ in FLOW_FIELDS)}>")
+
+    def first_code(flow: Column) -> Column:
+        codes = []
+        for kind in ("integer", "float", "string"):
+            types = F.array(*[_type_name(flow[n], n, k) for n, k in FLOW_FIELDS if k == kind])
+            codes.append(F.transform(F.array_distinct(types), partial(_field_code, kind)))
+        return F.when(flow.isNull(), 0).otherwise(F.array_min(F.filter(F.concat(*codes), lambda c: c > 0)))
+
+    return F.get(F.array(*[F.lit(r) for r in REASONS]), F.get(F.transform(F.array(parsed), first_code), F.lit(0)))
 
 
 def with_rejection(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
     """Add ``out``: the first reason the payload in ``value`` is invalid, or null
     (see :func:`rejection_reason`)."""
-    code, types, reasons = rejection_reason(F.col(value))
-    staged = df.withColumn("_types", types).withColumn("_code", code)
-    return (staged.withColumn(out, F.when(F.col("_code") >= 0, F.element_at(reasons, F.col("_code") + 1)))
-            .drop("_types", "_code"))
+    return df.withColumn(out, rejection_reason(F.col(value)))
 
 
 def scored_record_schema() -> T.StructType:

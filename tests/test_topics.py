@@ -168,3 +168,30 @@ def test_nan_in_text_is_no_nan_number(spark, small):
     rows = spark.createDataFrame([(noted, ), (broken, )], "value string")
     got = [r.reason for r in with_rejection(rows).collect()]
     assert got[0] is None and got[1] is not None and "json" not in got[1]
+
+
+def test_reasons_of_odd_payloads(spark):
+    """The first reason wins in the order of the checks; texts are never numbers, nor numbers texts."""
+    from flowsight.functions.messages import with_rejection
+    flow = {n: {"integer": 7, "float": 0.5, "string": "tcp"}[k] for n, k in FLOW_FIELDS}  # made up for the test, as are its variants
+    without = {n: v for n, v in flow.items() if n != "dur"}
+    wanted = [
+        (flow, None), (flow | {"dur": 3, "rate": 1e300, "note": {"dur": None}}, None), (flow | {"proto": "", "state": "-"}, None),
+        (without, "missing_field"), (without | {"DUR": 0.5, "id": None, "service": "-"}, "missing_field"),
+        (flow | {"id": None, "rate": "x"}, "null_field"), (flow | {"id": 4.5}, "bad_type"), (flow | {"id": "7"}, "bad_type"),
+        (flow | {"proto": 6}, "bad_type"), (flow | {"state": ["INT"]}, "bad_type"), (flow | {"dur": "0.5"}, "bad_type"),
+        (flow | {"dur": True, "rate": float("nan")}, "bad_type"), (flow | {"rate": float("nan"), "service": ""}, "nan"),
+        (flow | {"id": float("nan")}, "not_json"), (flow | {"service": ""}, "no_service"), (flow | {"service": "-"}, "no_service"),
+        ([flow], "not_json"), (None, "not_json"), ({}, "missing_field")]
+    rows = [(i, json.dumps(v)) for i, (v, _) in enumerate(wanted)] + [(100, None), (101, ""), (102, '{"id": 1, "id": 2}')]
+    got = {r.i: r.reason for r in with_rejection(spark.createDataFrame(rows, "i int, value string")).collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(wanted)} | {i: "not_json" for i in (100, 101, 102)}
+
+
+def test_valid_messages_are_checked_without_searching_fields(spark):
+    """A payload is parsed once by the strict parser, and its fields are read by position, not looked up in a map."""
+    from flowsight.functions.messages import with_rejection
+    valid = with_rejection(spark.createDataFrame([("{}",)], "value string").repartition(1)).where("reason is null").select("value")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # as it is, and with a bare NaN rewritten
+    assert "transform_values" not in plan
