@@ -83,6 +83,22 @@ def test_models_equal_a_plain_kneser_ney_model(spark):
     assert all(abs(got.get(c, 0) - max(-127, min(127, value * toxicity.STEPS))) <= 0.5 + 1e-9 for c, value in want.items())
 
 
+def test_parts_of_runs_get_their_codes_after_the_shuffle(spark):
+    rows = [("Яблоко 花鸟 😀 ab", 1), ("яблоко   花鸟 😀 ab", 0), ("abcde abcde", 1), ("abcde abcde", 1), ("abcde", None), ("", 1), (None, 0)]  # made up
+    counts = toxicity.count_entries(spark.createDataFrame(rows, "text string, label int").repartition(2))
+    want: dict[tuple, Counter] = {}
+    for text, label in rows:
+        run = np.array([ord(c) for c in " " * 4 + " ".join((text or "").lower().split())], np.uint64)
+        for i in range(len(run) - 4):
+            parts = tuple(int(toxicity._run_codes(run[a:b], b - a)[0].view(np.int64)) for a, b in ((i, i + 5), (i, i + 4), (i + 1, i + 5), (i + 1, i + 4)))
+            want.setdefault(parts, Counter())[label] += 1
+    got = {(r.code, r.context, r.suffix, r.middle): (r.toxic, r.ordinary) for r in counts.filter("context <> 0").collect()}
+    assert got == {parts: (n[1], n[0]) for parts, n in want.items()}
+    assert sorted((r.toxic, r.ordinary) for r in counts.filter("context = 0").collect()) == [(1, 1)] * 4 + [(4, 0)]
+    shuffled = next(line for line in counts._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line)
+    assert "sum" in shuffled and "context" not in shuffled
+
+
 @pytest.mark.parametrize("n", [0, 1, 5000])
 def test_entries_are_found_by_their_leading_bits(n):
     rng = np.random.default_rng(3)
